@@ -218,3 +218,174 @@ def snapshot_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
         *SHIFT_KEYS, "snapshot_at", "orders_in_queue", "orders_total_active", "delivery_men_busy",
         "throughput_per_hour", "avg_delivery_time_last_5",
     )
+
+
+# ------------------------------------------------------- reconciliation --
+
+class Audit:
+    """Reconciliation frames over one data folder at ``as_of``."""
+
+    def __init__(self, d: Delivery, as_of):
+        from shiftbook.operators import reconcile
+        from shiftbook.sources import feeds
+
+        self.d, self.as_of = d, as_of
+        self.R, self.Fd = reconcile, feeds
+        self.audited = reconcile.audited_shifts(d.shifts(as_of), d.settings)
+        self.orders = d.orders(as_of)
+
+    @property
+    def history(self):
+        return self.Fd.read_order_history(self.d.inputs.history_pages)
+
+    @property
+    def summaries(self):
+        return self.Fd.read_courier_summaries(self.d.inputs.courier_summaries)
+
+    @property
+    def order_lists(self):
+        return self.Fd.read_courier_order_lists(self.d.inputs.courier_order_lists)
+
+    @property
+    def sessions(self):
+        return self.Fd.read_register_sessions(self.d.inputs.register_sessions)
+
+    def missing(self):
+        return self.R.missing_orders(self.audited, self.history, self.d.lifecycle(self.as_of))
+
+    def recovered(self):
+        return self.R.recover_orders(self.missing(), self.d.latest_docs, self.audited, self.d.settings)
+
+    def counts(self):
+        return self.R.courier_order_counts(self.audited, self.orders, self.d.settings)
+
+    def divergence(self):
+        return self.R.courier_divergence(self.audited, self.Fd.courier_vendor_totals(self.summaries), self.counts())
+
+    def corrections(self):
+        return self.R.correct_couriers(self.divergence(), self.audited, self.summaries, self.order_lists, self.orders)
+
+    def cash_matches(self):
+        return self.R.match_cash_flows(self.audited, self.sessions, self.d.settings)
+
+    def cash_summary(self):
+        details = self.Fd.read_register_details(self.d.inputs.register_summaries)
+        return self.R.attach_cash_summary(self.cash_matches(), details)
+
+    def cash_operations(self):
+        ops = self.Fd.read_register_operations(self.d.inputs.register_operations)
+        return self.R.normalize_cash_operations(self.cash_matches(), ops, self.d.settings)
+
+
+def _audit(spark, data_dir, as_of) -> Audit:
+    return Audit(_d(spark, data_dir), as_of)
+
+
+def read_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.read_order_history(_d(spark, data_dir).inputs.history_pages)
+
+
+def read_courier_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.read_courier_summaries(_d(spark, data_dir).inputs.courier_summaries).drop("summary")
+
+
+def read_courier_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.read_courier_order_lists(_d(spark, data_dir).inputs.courier_order_lists)
+
+
+def read_register_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.read_register_sessions(_d(spark, data_dir).inputs.register_sessions)
+
+
+def read_register_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.read_register_details(_d(spark, data_dir).inputs.register_summaries)
+
+
+def courier_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.sources import feeds
+
+    return feeds.courier_vendor_totals(feeds.read_courier_summaries(_d(spark, data_dir).inputs.courier_summaries))
+
+
+def missing_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).missing()
+
+
+def recover_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).recovered()
+
+
+def courier_order_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).counts()
+
+
+def courier_divergence(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).divergence()
+
+
+def correct_couriers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).corrections().drop("operation_day")
+
+
+def courier_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    a = _audit(spark, data_dir, as_of)
+    return a.R.courier_audit(a.corrections(), a.audited, a.orders, a.d.settings)
+
+
+def match_cash_flows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).cash_matches()
+
+
+def attach_cash_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).cash_summary()
+
+
+def normalize_cash_operations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _audit(spark, data_dir, as_of).cash_operations()
+
+
+# ------------------------------------------------------------- backfill --
+
+def shifts_from_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.operators import backfill
+    from shiftbook.sources import feeds
+
+    d = _d(spark, data_dir)
+    return backfill.shifts_from_cash_flows(feeds.read_register_sessions(d.inputs.register_sessions), d.merchants)
+
+
+def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.operators import backfill
+    from shiftbook.sources import feeds
+
+    d = _d(spark, data_dir)
+    sessions = feeds.read_register_sessions(d.inputs.register_sessions)
+    built = backfill.shifts_from_cash_flows(sessions, d.merchants)
+    return backfill.backfill_progress(sessions, built, d.admin_requests)
+
+
+# ------------------------------------------------------------- outcomes --
+
+def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.operators import outcomes
+
+    d = _d(spark, data_dir)
+    return outcomes.event_outcomes(d.inbox, d.enriched()).drop("processed_at")
+
+
+def replay_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shiftbook.operators import outcomes
+
+    d = _d(spark, data_dir)
+    done = outcomes.event_outcomes(d.inbox, d.enriched())
+    return outcomes.replay_failed_events(done, d.admin_requests).drop("processed_at")
