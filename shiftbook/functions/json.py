@@ -12,7 +12,7 @@ two lookup styles the vendor code relies on:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ZERO_NUMBER = r"^-?0+(\.0*)?([eE][-+]?[0-9]+)?$"
@@ -135,6 +135,16 @@ def parse_object(body: Column, schema: str) -> Column:
     )
 
 
+def parsed_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Adds ``parsed`` as column ``name``, evaluated once per row.
+
+    The one-element ``explode`` is a plan boundary: a later filter on fields
+    of ``name`` stays above it instead of being pushed below and inlined,
+    which would parse the same body once per field the filter reads.
+    """
+    return df.withColumn(name, F.explode(F.array(parsed)))
+
+
 def variant_struct(*names: str) -> str:
     """Schema text for a struct whose fields are all VARIANT."""
     return ", ".join(f"`{n}`: variant" for n in names)

@@ -41,7 +41,7 @@ def parse_order_docs(order_docs: DataFrame) -> DataFrame:
         ["order_id", "merchant_id", "fetched_at", "body"]
     )
     parsed = J.parse_object(F.col("body"), J.variant_struct(*ORDER_FIELDS))
-    return distinct.withColumn("d", parsed).withColumn("usable", _usable(F.col("body"), F.col("d")))
+    return J.parsed_once(distinct, "d", parsed).withColumn("usable", _usable(F.col("body"), F.col("d")))
 
 
 def newest_first(ts: str = "fetched_at", tie: str = "body"):
@@ -80,9 +80,7 @@ def latest_usable_order_docs(order_docs: DataFrame) -> DataFrame:
 
 def parse_dashboard_docs(dashboard_docs: DataFrame) -> DataFrame:
     parsed = J.parse_object(F.col("body"), J.variant_struct(*DASHBOARD_FIELDS))
-    return dashboard_docs.withColumn("d", parsed).withColumn(
-        "usable", _usable(F.col("body"), F.col("d"))
-    )
+    return J.parsed_once(dashboard_docs, "d", parsed).withColumn("usable", _usable(F.col("body"), F.col("d")))
 
 
 def latest_usable_dashboard_docs(dashboard_docs: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def parse_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
     size = F.octet_length("body")
     oversize = size > settings.max_event_bytes
     parsed = F.when(~oversize, J.parse_object(F.col("body"), ENVELOPE))
-    df = posts.withColumn("byte_length", size).withColumn("e", parsed)
+    df = J.parsed_once(posts.withColumn("byte_length", size), "e", parsed)
     e = F.col("e")
     is_obj = J.object_check(F.col("body"), e)
     order_id = J.as_long(e["order_id"])
