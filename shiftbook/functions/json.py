@@ -36,12 +36,20 @@ def is_present(v: Column) -> Column:
 
 
 def is_truthy(v: Column) -> Column:
-    """Python truthiness of a JSON value (absent counts as false)."""
+    """Python truthiness of a JSON value (absent counts as false).
+
+    Containers are tested without serializing them: a non-empty array has a
+    first element, an object is tested by its key count; only scalars are
+    turned into JSON text.
+    """
     t = json_text(v)
+    scalar_truthy = ~t.isin("null", "false", '""', "[]", "{}") & ~t.rlike(_ZERO_NUMBER)
+    as_object = F.try_variant_get(v, "$", "map<string,variant>")
     return (
-        t.isNotNull()
-        & ~t.isin("null", "false", '""', "[]", "{}")
-        & ~t.rlike(_ZERO_NUMBER)
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
+        .when(F.try_variant_get(v, "$[0]", "variant").isNotNull(), F.lit(True))
+        .when(as_object.isNotNull(), F.size(as_object) > 0)
+        .otherwise(F.coalesce(scalar_truthy, F.lit(False)))
     )
 
 

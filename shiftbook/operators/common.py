@@ -94,10 +94,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the session's checkpoint directory (shared storage
-    on a cluster) so that later steps, and recomputation after a lost executor,
-    start from the saved result instead of the whole lineage."""
+    """Saves ``df`` as a Parquet table under the session's checkpoint directory
+    (shared storage on a cluster) and returns a DataFrame reading it back.
+
+    Later steps, and any recomputation after a lost executor, start from the
+    saved rows instead of the whole lineage; being columnar, the saved table
+    also gives later scans column pruning and filter pushdown.
+    """
     from shiftbook.sinks.storage import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    root = ensure_checkpoint_dir(df.sparkSession)
+    path = f"{root}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -27,12 +27,14 @@ def dedupe_events(valid: DataFrame) -> DataFrame:
     days later) are all dropped; rerunning over old plus new posts gives the
     same rows.
     """
-    cols = [c for c in valid.columns if c != "event_id"]
+    cols = [c for c in valid.columns if c not in ("event_id", "body")]
     packed = F.struct(*[F.col(c) for c in cols])
+    # The body rides only in the ordering key (it breaks arrival-time ties).
+    first = F.min(F.struct(first_arrival_key().alias("k"), packed.alias("v")))
     return valid.groupBy("event_id").agg(
-        F.min_by(packed, first_arrival_key()).alias("_row"),
+        first.alias("_row"),
         (F.count("*") - 1).alias("duplicates"),
-    ).select("event_id", "_row.*", "duplicates")
+    ).select("event_id", "_row.v.*", F.col("_row.k.b").alias("body"), "duplicates")
 
 
 def inbox_rows(deduped: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """The shared dataflow of the delivery jobs, built lazily over one data folder.
 
-``Delivery`` holds each derived DataFrame once per ``as_of`` so a job that
-reads, say, the order state twice plans one subtree and Spark reuses its
-exchanges.  Nothing here collects data to the driver.
+``Delivery`` builds each derived DataFrame once per ``as_of``.  The stage
+boundaries that several steps of one job read -- routed events, enriched
+creates, the order state -- are saved with a reliable checkpoint in the
+session's checkpoint directory: later steps read the saved rows instead of
+re-planning (and re-parsing) the whole lineage, and a lost executor costs a
+re-read, not a recomputation from the raw posts.  Nothing here collects data
+to the driver.
 """
 
 from __future__ import annotations
@@ -14,23 +18,30 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import enrichment, events, lifecycle, orders, shifts
+from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.sources import documents, webhooks
 from shiftbook.sources.tables import Inputs
 
 
 class Delivery:
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                 materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self.inputs = Inputs(spark, data_dir)
         self._memo: dict = {}
+        self.materialize = materialize
 
     def _once(self, key, build):
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
 
+    def _saved(self, key, build):
+        """Like :meth:`_once`, but saves the result with a reliable checkpoint."""
+        return self._once(key, lambda: reliable_checkpoint(build()) if self.materialize else build())
+
     # -- events ---------------------------------------------------------
     @cached_property
     def posts(self) -> DataFrame:
@@ -56,9 +67,9 @@ class Delivery:
     def inbox(self) -> DataFrame:
         return events.inbox_rows(self.deduped)
 
-    @cached_property
+    @property
     def routed(self) -> DataFrame:
-        return events.route_events(self.deduped)
+        return self._saved("routed", lambda: events.route_events(self.deduped))
 
     def routed_until(self, as_of=None) -> DataFrame:
         if as_of is None:
@@ -80,11 +91,19 @@ class Delivery:
 
     # -- orders ---------------------------------------------------------
     def enriched(self, as_of=None) -> DataFrame:
+        """Enrichment of create events received up to ``as_of``.
+
+        A create's enrichment does not depend on ``as_of``, so all creates
+        are enriched once and each instant filters that table.
+        """
         def build():
-            creates = self.routed_until(as_of).filter(F.col("action") == "create")
+            creates = self.routed.filter(F.col("action") == "create")
             return enrichment.enrich_orders(creates, self.docs, self.merchants, self.settings)
 
-        return self._once(("enriched", as_of), build)
+        everything = self._saved("enriched", build)
+        if as_of is None:
+            return everything
+        return self._once(("enriched", as_of), lambda: everything.filter(F.col("received_at") <= shifts.ts(as_of)))
 
     def creates(self, as_of=None) -> DataFrame:
         return self._once(("creates", as_of), lambda: lifecycle.first_creates(self.enriched(as_of)))
@@ -95,7 +114,7 @@ class Delivery:
         )
 
     def lifecycle(self, as_of=None) -> DataFrame:
-        return self._once(
+        return self._saved(
             ("lifecycle", as_of),
             lambda: lifecycle.fold_orders(self.creates(as_of), self.updates(as_of), self.settings),
         )
