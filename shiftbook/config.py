@@ -6,7 +6,7 @@ a status set or a threshold in one place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,6 @@ class Settings:
     max_sync_days: int = 31
     # Bucket size used to turn time-range joins into equi-joins.
     range_bucket_seconds: int = 86_400
-    extra: dict = field(default_factory=dict)
 
     @property
     def utc_offset_micros(self) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import events, lifecycle, orders, shifts, snapshots
 from shiftbook.operators.shifts import SHIFT_KEYS
-from shiftbook.plans.pipeline import Delivery
+from shiftbook.plans.pipeline import Delivery, shared_delivery
 from shiftbook.sources import documents, webhooks
 
 # Audit instant used when a job is not given one: 2025-03-30 22:00 at UTC-3.
@@ -25,7 +25,7 @@ DEFAULT_CUT = "2025-03-17 03:00:00+00:00"
 
 
 def _d(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Delivery:
-    return Delivery(spark, data_dir, settings)
+    return shared_delivery(spark, data_dir, settings)
 
 
 # ------------------------------------------------------------ documents --

@@ -150,3 +150,42 @@ class Delivery:
 
     def channel_mix(self, as_of) -> DataFrame:
         return self._once(("channels", as_of), lambda: shifts.shift_channel_mix(self.lifecycle(as_of)))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Sizes, file counts and modification times of the landed tables.
+
+    Read from file-system metadata only; any new or rewritten input file
+    changes the fingerprint.
+    """
+    from shiftbook.sources.tables import INPUT_TABLES
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
+_SHARED: dict = {}
+
+
+def shared_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Delivery:
+    """The :class:`Delivery` of ``data_dir`` shared by all jobs of a session.
+
+    Its saved stages (routed events, enriched creates, order state) are
+    derived tables of the current inputs; jobs that read the same inputs
+    reuse them, and a change to any input file starts a fresh one.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, settings, input_fingerprint(spark, data_dir))
+    if key not in _SHARED:
+        _SHARED[key] = Delivery(spark, data_dir, settings)
+    return _SHARED[key]
+
