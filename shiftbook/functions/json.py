@@ -139,7 +139,8 @@ def parse_object(body: Column, schema: str) -> Column:
     return F.from_json(
         body,
         f"struct<{schema}, _corrupt_record: string>",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+        # Strict JSON: single-quoted strings are not JSON.
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
     )
 
 

@@ -4,7 +4,7 @@ WITH params AS (
 ),
 posts AS (
     SELECT CAST(timezone('UTC', received_at) AS TIMESTAMP) AS received_at, body,
-           CASE WHEN strlen(body) <= 512000 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j
+           CASE WHEN strlen(body) <= 512000 AND json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END END AS j
     FROM webhook_posts
 ),
 fields AS (
