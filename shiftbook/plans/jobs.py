@@ -223,7 +223,12 @@ def snapshot_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 # ------------------------------------------------------- reconciliation --
 
 class Audit:
-    """Reconciliation frames over one data folder at ``as_of``."""
+    """Reconciliation frames over one data folder at ``as_of``.
+
+    Frames that several steps read (parsed feeds, courier counts,
+    divergence, missing orders, register matches) are built once and saved
+    as stages, like the order state they are derived from.
+    """
 
     def __init__(self, d: Delivery, as_of):
         from shiftbook.operators import reconcile
@@ -233,40 +238,48 @@ class Audit:
         self.R, self.Fd = reconcile, feeds
         self.audited = reconcile.audited_shifts(d.shifts(as_of), d.settings)
         self.orders = d.orders(as_of)
+        self._memo: dict = {}
+
+    def _saved(self, name, build):
+        key = ("audit", self.as_of, name, id(self.audited))
+        return self.d._saved(key, build)
 
     @property
     def history(self):
-        return self.Fd.read_order_history(self.d.inputs.history_pages)
+        return self.d._saved("history", lambda: self.Fd.read_order_history(self.d.inputs.history_pages))
 
     @property
     def summaries(self):
-        return self.Fd.read_courier_summaries(self.d.inputs.courier_summaries)
+        return self.d._saved("summaries", lambda: self.Fd.read_courier_summaries(self.d.inputs.courier_summaries))
 
     @property
     def order_lists(self):
-        return self.Fd.read_courier_order_lists(self.d.inputs.courier_order_lists)
+        return self.d._saved("order_lists", lambda: self.Fd.read_courier_order_lists(self.d.inputs.courier_order_lists))
 
     @property
     def sessions(self):
-        return self.Fd.read_register_sessions(self.d.inputs.register_sessions)
+        return self.d._saved("sessions", lambda: self.Fd.read_register_sessions(self.d.inputs.register_sessions))
 
     def missing(self):
-        return self.R.missing_orders(self.audited, self.history, self.d.lifecycle(self.as_of))
+        return self._saved("missing", lambda: self.R.missing_orders(self.audited, self.history, self.d.lifecycle(self.as_of)))
 
     def recovered(self):
         return self.R.recover_orders(self.missing(), self.d.latest_docs, self.audited, self.d.settings)
 
     def counts(self):
-        return self.R.courier_order_counts(self.audited, self.orders, self.d.settings)
+        return self._saved("counts", lambda: self.R.courier_order_counts(self.audited, self.orders, self.d.settings))
 
     def divergence(self):
-        return self.R.courier_divergence(self.audited, self.Fd.courier_vendor_totals(self.summaries), self.counts())
+        return self._saved(
+            "divergence",
+            lambda: self.R.courier_divergence(self.audited, self.Fd.courier_vendor_totals(self.summaries), self.counts()),
+        )
 
     def corrections(self):
         return self.R.correct_couriers(self.divergence(), self.audited, self.summaries, self.order_lists, self.orders)
 
     def cash_matches(self):
-        return self.R.match_cash_flows(self.audited, self.sessions, self.d.settings)
+        return self._saved("cash_matches", lambda: self.R.match_cash_flows(self.audited, self.sessions, self.d.settings))
 
     def cash_summary(self):
         details = self.Fd.read_register_details(self.d.inputs.register_summaries)

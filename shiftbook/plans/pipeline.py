@@ -20,7 +20,7 @@ from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import enrichment, events, lifecycle, orders, shifts
 from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.sources import documents, webhooks
-from shiftbook.sources.tables import Inputs
+from shiftbook.sources.tables import Inputs, spread
 
 
 class Delivery:
@@ -45,7 +45,7 @@ class Delivery:
     # -- events ---------------------------------------------------------
     @cached_property
     def posts(self) -> DataFrame:
-        return self.inputs.webhook_posts
+        return spread(self.inputs.webhook_posts)
 
     @cached_property
     def merchants(self) -> DataFrame:
@@ -81,13 +81,16 @@ class Delivery:
     def docs(self) -> DataFrame:
         return documents.parse_order_docs(self.inputs.order_docs)
 
-    @cached_property
+    @property
     def latest_docs(self) -> DataFrame:
-        return documents.latest_usable_order_docs(self.inputs.order_docs)
+        return self._saved("latest_docs", lambda: documents.latest_usable_order_docs(self.inputs.order_docs))
 
-    @cached_property
+    @property
     def couriers(self) -> DataFrame:
-        return orders.extract_couriers(documents.latest_usable_dashboard_docs(self.inputs.dashboard_docs))
+        return self._saved(
+            "couriers",
+            lambda: orders.extract_couriers(documents.latest_usable_dashboard_docs(self.inputs.dashboard_docs)),
+        )
 
     # -- orders ---------------------------------------------------------
     def enriched(self, as_of=None) -> DataFrame:
@@ -121,12 +124,12 @@ class Delivery:
 
     def orders(self, as_of=None) -> DataFrame:
         """Order state at ``as_of`` (posts received up to it) with couriers attached."""
-        return self._once(
+        return self._saved(
             ("orders", as_of), lambda: lifecycle.attach_couriers(self.lifecycle(as_of), self.couriers, self.settings)
         )
 
     def versions(self, as_of=None) -> DataFrame:
-        return self._once(
+        return self._saved(
             ("versions", as_of),
             lambda: lifecycle.order_versions(self.creates(as_of), self.updates(as_of), self.settings),
         )
@@ -140,7 +143,7 @@ class Delivery:
         return self._once(("openings", as_of), lambda: shifts.shift_openings(self.lifecycle(as_of), as_of))
 
     def shifts(self, as_of) -> DataFrame:
-        return self._once(
+        return self._saved(
             ("shifts", as_of),
             lambda: shifts.assign_shifts(self.openings(as_of), self.merchants, self.close_requests, as_of, self.settings),
         )

@@ -35,3 +35,15 @@ class Inputs:
         if name in INPUT_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins ``df`` over the session's parallelism when its scan yields
+    fewer partitions than that (a few large files); otherwise returns it
+    unchanged.  Parsing JSON bodies then uses every core.  On a cluster
+    reading many files the scan already has more partitions than cores, so
+    no shuffle is added."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
