@@ -16,6 +16,7 @@ from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import events, lifecycle, orders, shifts, snapshots
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.pipeline import Delivery, shared_delivery
+from shiftbook.sinks.storage import append_new_keys, merge_by_key, new_location, write_and_read, write_table
 from shiftbook.sources import documents, webhooks
 
 # Audit instant used when a job is not given one: 2025-03-30 22:00 at UTC-3.
@@ -68,7 +69,10 @@ def distance_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- events --
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return webhooks.validate_events(_d(spark, data_dir).posts)
+    """Validates every post; rejected posts are written to a quarantine table."""
+    d = _d(spark, data_dir)
+    write_table(webhooks.quarantined_posts(d.posts), new_location(spark, "quarantine"))
+    return webhooks.validate_events(d.posts)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +90,22 @@ def pending_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: i
 # --------------------------------------------------------------- orders --
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _d(spark, data_dir).enriched().select(
+    """Enriches every create event; failures go to an outcome log with their reason."""
+    d = _d(spark, data_dir)
+    failed = d.enriched().filter(~F.col("ok")).select(
+        "event_id", "order_id", F.lit("failed").alias("status"), F.col("error").alias("last_error")
+    )
+    write_table(failed, new_location(spark, "enrichment_failures"))
+    return d.enriched().select(
         "event_id", "order_id", "ok", "merchant_id", "operation_day", "status", "created_at",
         "total_value", "distance_km", "distance_zone", "source_event_id",
     )
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _d(spark, data_dir).lifecycle().select(*lifecycle.ORDER_STATE_COLUMNS)
+    """Current order state, written as the orders table partitioned by business day."""
+    orders_table = _d(spark, data_dir).lifecycle().select(*lifecycle.ORDER_STATE_COLUMNS, "operation_day")
+    return write_and_read(orders_table, "orders", ["operation_day"]).select(*lifecycle.ORDER_STATE_COLUMNS)
 
 
 def business_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +157,12 @@ def close_due_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def finalize_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Totals of closed shifts, stored on the shift table (written as a new version)."""
     d = _d(spark, data_dir)
-    return shifts.finalize_shifts(d.shifts(as_of), d.shift_stats(as_of))
+    final = shifts.finalize_shifts(d.shifts(as_of), d.shift_stats(as_of))
+    merge_by_key(spark, d.shifts(as_of), final, SHIFT_KEYS,
+                 ["total_orders", "canceled_orders", "total_revenue", "avg_delivery_minutes"], "shifts")
+    return final
 
 
 def shift_avg_ticket(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -335,7 +351,15 @@ def missing_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def recover_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _audit(spark, data_dir, as_of).recovered()
+    """Minimal rows for missing orders, inserted into the orders table only
+    for ids it does not hold."""
+    a = _audit(spark, data_dir, as_of)
+    recovered = a.recovered()
+    path = new_location(spark, "orders")
+    write_table(a.d.lifecycle(as_of).select("order_id", "merchant_id", "operation_day", "status", "created_at"), path)
+    append_new_keys(spark, recovered.select("order_id", "merchant_id", "operation_day", "status", "created_at"),
+                    path, ["order_id"])
+    return recovered
 
 
 def courier_order_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -347,7 +371,8 @@ def courier_divergence(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def correct_couriers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _audit(spark, data_dir, as_of).corrections().drop("operation_day")
+    """Courier corrections, written as corrected order rows."""
+    return write_and_read(_audit(spark, data_dir, as_of).corrections().drop("operation_day"), "corrected_orders")
 
 
 def courier_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -360,21 +385,35 @@ def match_cash_flows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def attach_cash_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _audit(spark, data_dir, as_of).cash_summary()
+    """Register totals of matched shifts, stored on the shift table (new version)."""
+    a = _audit(spark, data_dir, as_of)
+    cash = a.cash_summary()
+    merge_by_key(spark, a.d.shifts(as_of), cash, SHIFT_KEYS, [c for c in cash.columns if c not in SHIFT_KEYS], "shifts")
+    return cash
 
 
 def normalize_cash_operations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _audit(spark, data_dir, as_of).cash_operations()
+    """Non-sale register movements, appended by operation id and shift (twice: the rerun adds nothing)."""
+    ops = _audit(spark, data_dir, as_of).cash_operations()
+    path = new_location(spark, "cash_flow_operations")
+    for _ in range(2):
+        append_new_keys(spark, ops, path, ["id"] + SHIFT_KEYS)
+    return spark.read.parquet(path).select(*ops.columns)
 
 
 # ------------------------------------------------------------- backfill --
 
-def shifts_from_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def shifts_from_cash_flows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Past shifts rebuilt from register sessions, merged into the shift table
+    (closing and register id updated on conflict)."""
     from shiftbook.operators import backfill
     from shiftbook.sources import feeds
 
     d = _d(spark, data_dir)
-    return backfill.shifts_from_cash_flows(feeds.read_register_sessions(d.inputs.register_sessions), d.merchants)
+    rebuilt = backfill.shifts_from_cash_flows(feeds.read_register_sessions(d.inputs.register_sessions), d.merchants)
+    existing = d.shifts(as_of).drop("shift_id").withColumn("cash_flow_id", F.lit(None).cast("bigint"))
+    merge_by_key(spark, existing, rebuilt, SHIFT_KEYS + ["opened_at"], ["closed_at", "cash_flow_id"], "shifts")
+    return rebuilt
 
 
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,10 +429,13 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- outcomes --
 
 def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One processing pass: writes the outcome log and the dead-letter table."""
     from shiftbook.operators import outcomes
 
     d = _d(spark, data_dir)
-    return outcomes.event_outcomes(d.inbox, d.enriched()).drop("processed_at")
+    log = write_and_read(outcomes.event_outcomes(d.inbox, d.enriched()), "event_outcomes")
+    write_table(log.filter(F.col("status") == "failed"), new_location(spark, "dead_letter"))
+    return log.drop("processed_at")
 
 
 def replay_failed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,34 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def with_partition_date(df: DataFrame, ts: str, name: str) -> DataFrame:
     """Adds the UTC date of ``ts`` as ``name`` (a daily partition column)."""
     return df.withColumn(name, F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int")))
+
+
+def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes ``df`` as a new table ``name`` under the storage root and
+    returns the table read back, with ``df``'s columns in order."""
+    spark = df.sparkSession
+    path = new_location(spark, name)
+    write_table(df, path, partition_by)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def merge_by_key(spark: SparkSession, existing: DataFrame, updates: DataFrame, keys: list[str],
+                 changed: list[str], name: str) -> str:
+    """Writes ``existing`` merged with ``updates`` as a new table: rows with a
+    matching key take the ``changed`` columns from ``updates``; other update
+    rows are inserted.  Returns the new table's path."""
+    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in updates.columns if c not in keys]).withColumn(
+        "_u", F.lit(True)
+    )
+    cols = [c for c in existing.columns if c not in keys]
+    j = existing.withColumn("_e", F.lit(True)).join(u, keys, "full_outer")
+    out = [F.col(k) for k in keys]
+    for c in cols:
+        new = F.col(f"_u_{c}") if c in updates.columns else F.lit(None)
+        if c in changed:
+            out.append(F.when(F.col("_u").isNotNull(), new).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.when(F.col("_e").isNotNull(), F.col(c)).otherwise(new).alias(c))
+    path = new_location(spark, name)
+    write_table(j.select(*out), path)
+    return path
