@@ -145,3 +145,29 @@ def test_versions_agree_with_fold_at_each_instant(spark):
     assert versions[-1]["confirmed_at"] == at(2)
     assert [v["released_seen"] for v in versions] == [False, False, True, True]
     assert versions[-1]["valid_to"] is None
+
+
+def test_outcomes_fail_only_failed_enrichments_and_replay_resets_requested(spark):
+    from shiftbook.operators import outcomes
+
+    inbox = spark.createDataFrame(
+        [("a", at(0)), ("b", at(1)), ("c", at(2)), ("d", at(3))], "event_id string, received_at timestamp"
+    )
+    enriched = spark.createDataFrame(
+        [("a", True, None), ("b", False, "no usable order document " + "x" * 600)],
+        "event_id string, ok boolean, error string",
+    )
+    done = {r["event_id"]: r for r in outcomes.event_outcomes(inbox, enriched).collect()}
+    assert done["a"]["status"] == "processed" and done["c"]["status"] == "processed"
+    assert done["b"]["status"] == "failed" and len(done["b"]["last_error"]) == 500
+    assert all(r["processing_attempts"] == 1 for r in done.values())
+    requests = spark.createDataFrame(
+        [("r1", "retry_event", "b"), ("r2", "retry_event", "b"), ("r3", "retry_event", "a"),
+         ("r4", "retry_event", "missing"), ("r5", "close_shift", None)],
+        "request_id string, action string, event_id string",
+    )
+    replay = {r["event_id"]: r for r in outcomes.replay_failed_events(outcomes.event_outcomes(inbox, enriched), requests).collect()}
+    assert replay["b"]["status"] == "pending" and replay["b"]["processing_attempts"] == 0
+    assert replay["b"]["last_error"] is None and replay["b"]["replayed"]
+    assert replay["a"]["status"] == "processed" and not replay["a"]["replayed"]
+    assert len(replay) == 4

@@ -123,3 +123,25 @@ def test_publish_switches_whole_versions(spark):
     # A reader that resolved the old version keeps reading it whole.
     assert [r[0] for r in reader_before.collect()] == [1]
 
+
+
+def test_insert_if_absent_equals_full_ingest_for_any_cut(spark, sf0001):
+    from shiftbook.plans import writers
+
+    full = jobs._d(spark, sf0001).inbox.select("event_id", "order_id", "event_type", "received_at", "payload")
+    for cut in ("2025-03-05 00:00:00+00:00", "2025-03-20 12:00:00+00:00"):
+        got = writers.insert_if_absent(spark, sf0001, cut=cut)
+        assert got.count() == full.count()
+        assert got.exceptAll(full).count() == 0
+
+
+def test_second_reconciliation_finds_no_missing_orders(spark, sf0001):
+    from shiftbook.operators import reconcile
+
+    a = jobs._audit(spark, sf0001, jobs.DEFAULT_AS_OF)
+    recovered = a.recovered().select("order_id")
+    known = a.d.lifecycle(jobs.DEFAULT_AS_OF).select("order_id").unionByName(recovered)
+    missing_docs = a.missing().join(a.d.latest_docs.select("order_id"), "order_id", "left_anti")
+    again = reconcile.missing_orders(a.audited, a.history, known)
+    # Only vendor orders without any usable document can stay missing.
+    assert again.select("order_id").exceptAll(missing_docs.select("order_id")).count() == 0
