@@ -79,11 +79,12 @@ class Delivery:
     # -- documents ------------------------------------------------------
     @cached_property
     def docs(self) -> DataFrame:
+        """Distinct fetches with the parsed body (not saved: it would double the document storage)."""
         return documents.parse_order_docs(self.inputs.order_docs)
 
     @property
     def latest_docs(self) -> DataFrame:
-        return self._saved("latest_docs", lambda: documents.latest_usable_order_docs(self.inputs.order_docs))
+        return self._saved("latest_docs", lambda: documents.latest_usable_from_parsed(self.docs))
 
     @property
     def couriers(self) -> DataFrame:

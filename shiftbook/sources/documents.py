@@ -72,7 +72,12 @@ def read_order_documents(order_docs: DataFrame) -> DataFrame:
 
 def latest_usable_order_docs(order_docs: DataFrame) -> DataFrame:
     """The latest usable fetch of each order, with its parsed body ``d``."""
-    docs = parse_order_docs(order_docs).filter("usable")
+    return latest_usable_from_parsed(parse_order_docs(order_docs))
+
+
+def latest_usable_from_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`latest_usable_order_docs` over already parsed fetches."""
+    docs = parsed.filter("usable")
     return docs.groupBy("order_id").agg(
         F.min_by(F.struct("merchant_id", "fetched_at", "body", "d"), newest_first()).alias("p")
     ).select("order_id", "p.*")
