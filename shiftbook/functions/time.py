@@ -28,7 +28,8 @@ def parse_instant(text: Column) -> Column:
 
 def parse_instant_or_local(text: Column, settings: Settings = DEFAULT_SETTINGS) -> Column:
     """ISO 8601 text; without an offset it is read as business-local time."""
-    naive = F.try_to_timestamp(text)
+    # Read the wall-clock text as UTC (independent of the session time zone), then shift to the business zone.
+    naive = F.try_to_timestamp(F.concat(text, F.lit("Z")))
     as_local = F.timestamp_micros(F.unix_micros(naive) - F.lit(settings.utc_offset_micros))
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)).when(
         text.rlike(ISO_LOCAL), as_local
