@@ -56,8 +56,12 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
     is idempotent.  Returns the number of rows appended.
     """
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*keys)
-        new_rows = rows.join(current, keys, "left_anti")
+        current = spark.read.parquet(path)
+        if partition_by:
+            # Only partitions that receive rows can hold clashing keys; the semi-join on the
+            # partition columns lets dynamic partition pruning skip the others.
+            current = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
+        new_rows = rows.join(current.select(*keys), keys, "left_anti")
     else:
         new_rows = rows
     new_rows = new_rows.persist()
