@@ -198,8 +198,9 @@ def normalize_cash_operations(matches: DataFrame, operations: DataFrame,
     """Non-sale movements of matched sessions, first landing per operation id,
     once per shift the session was matched to."""
     kind = F.col("kind")
-    kept = operations.filter(kind.isNull() | ~kind.isin(*settings.sale_kinds)).filter(F.col("id").isNotNull())
-    order = F.struct(F.col("fetched_at").alias("f"), F.col("position").alias("p"))
+    matched = operations.join(matches.select("cash_flow_id").distinct(), "cash_flow_id", "left_semi")
+    kept = matched.filter(kind.isNull() | ~kind.isin(*settings.sale_kinds)).filter(F.col("id").isNotNull())
+    order = F.struct(F.col("fetched_at").alias("f"), F.col("position").alias("p"), F.col("cash_flow_id").alias("c"))
     first = first_per_key(kept, ["id"], order)
     j = first.join(matches.select(*SHIFT_KEYS, "cash_flow_id"), "cash_flow_id")
     return j.select(
