@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.functions.time import business_day
@@ -18,30 +19,42 @@ def document_for_events(events: DataFrame, docs: DataFrame) -> DataFrame:
     ``merchant_id``, ``received_at``; ``docs`` comes from
     :func:`shiftbook.sources.documents.parse_order_docs`.  Events without a
     usable document keep NULL document columns.
+
+    This is an as-of lookup, done without pairing events with documents:
+    events and fetches of an order share one time axis, and a running
+    window walking it backwards carries the nearest fetch at or after each
+    event (linear in the order's rows).  The "latest" fallback is a
+    one-row-per-order aggregate.
     """
     usable = docs.filter("usable").select(
-        "order_id", F.col("fetched_at").alias("_fetched_at"), F.col("body").alias("_body"), F.col("d").alias("_d")
+        "order_id", F.struct(F.col("fetched_at").alias("t"), F.col("body").alias("body"), F.col("d").alias("d")).alias("_doc")
     )
-    cand = events.join(usable, "order_id", "left")
-    after = F.col("_fetched_at") >= F.col("received_at")
-    key = F.when(
-        F.col("_fetched_at").isNotNull(),
-        F.struct(
-            F.when(after, 0).otherwise(1).alias("late"),
-            F.when(after, F.unix_micros("_fetched_at")).otherwise(-F.unix_micros("_fetched_at")).alias("t"),
-            F.col("_body").alias("b"),
-        ),
+    latest = usable.groupBy("order_id").agg(
+        F.min_by("_doc", F.struct((-F.unix_micros("_doc.t")).alias("t"), F.col("_doc.body").alias("b"))).alias("_latest")
     )
-    # Grouping keys start with order_id, the join key, so no new shuffle is needed.
-    group = ["order_id"] + [c for c in events.columns if c != "order_id"]
-    picked = cand.groupBy(*group).agg(
-        F.min_by(F.struct("_fetched_at", "_body", "_d"), key).alias("_doc")
+    ev_cols = [c for c in events.columns if c != "order_id"]
+    axis = events.select(
+        "order_id", F.col("received_at").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_b"),
+        F.struct(*ev_cols).alias("_ev"), F.lit(None).cast(usable.schema["_doc"].dataType).alias("_doc"),
+    ).unionByName(
+        usable.select(
+            "order_id", F.col("_doc.t").alias("_t"), F.lit(1).alias("_kind"), F.col("_doc.body").alias("_b"),
+            F.lit(None).cast(events.select(F.struct(*ev_cols).alias("e")).schema["e"].dataType).alias("_ev"), "_doc",
+        )
     )
+    # Latest first; at equal times fetches come before events (a fetch at the arrival instant counts),
+    # and among equal fetch times the smallest body is seen last, so it is the one carried.
+    w = Window.partitionBy("order_id").orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("_b").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    walked = axis.withColumn("_next", F.last("_doc", ignorenulls=True).over(w)).filter(F.col("_kind") == 0)
+    picked = walked.join(latest, "order_id", "left").withColumn("_pick", F.coalesce("_next", "_latest"))
     return picked.select(
-        *group,
-        F.col("_doc._fetched_at").alias("fetched_at"),
-        F.col("_doc._body").alias("doc_body"),
-        F.col("_doc._d").alias("d"),
+        "order_id",
+        *[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
+        F.col("_pick.t").alias("fetched_at"),
+        F.col("_pick.body").alias("doc_body"),
+        F.col("_pick.d").alias("d"),
     )
 
 

@@ -34,12 +34,10 @@ def _usable(body, parsed):
 def parse_order_docs(order_docs: DataFrame) -> DataFrame:
     """Distinct fetch rows with the parsed body ``d`` and a ``usable`` flag.
 
-    Rows landed twice count once.  The table is clustered by ``order_id`` so
-    every later per-order step runs without another shuffle.
+    Rows landed twice count once.  Deduplication hashes whole rows, so an
+    order with very many fetches does not land in one task.
     """
-    distinct = order_docs.repartition("order_id").dropDuplicates(
-        ["order_id", "merchant_id", "fetched_at", "body"]
-    )
+    distinct = order_docs.dropDuplicates(["order_id", "merchant_id", "fetched_at", "body"])
     parsed = J.parse_object(F.col("body"), J.variant_struct(*ORDER_FIELDS))
     return J.parsed_once(distinct, "d", parsed).withColumn("usable", _usable(F.col("body"), F.col("d")))
 
