@@ -2,7 +2,7 @@
 
 Vendor documents are parsed once with ``from_json`` into structs whose fields
 are VARIANT, which keeps each value's JSON type.  The helpers below give the
-two lookup styles the vendor code relies on:
+two lookup styles vendor documents are read with:
 
 * ``first_truthy(a, b)`` -- like Python's ``a or b``: skips absent, null,
   false, 0, empty text, ``[]`` and ``{}``;

@@ -6,7 +6,7 @@ creates, the order state -- are saved with a reliable checkpoint in the
 session's checkpoint directory: later steps read the saved rows instead of
 re-planning (and re-parsing) the whole lineage, and a lost executor costs a
 re-read, not a recomputation from the raw posts.  Nothing here collects data
-to the driver.
+to the Spark driver.
 """
 
 from __future__ import annotations
