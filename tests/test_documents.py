@@ -34,6 +34,7 @@ def test_read_order_documents_picks_latest_usable(spark):
 
 
 def test_normalize_alias_rules(spark):
+    # Customer names, phones and addresses are made up for the test.
     body = {
         "id": 2200000124, "status": "Waiting Confirmation", "total": None, "final_value": 10,
         "sales_channel": "", "customer": {"fullName": "Ana", "phone": "", "cellphone": "9"},
@@ -78,6 +79,7 @@ def test_coordinate_text_zero_counts_but_number_zero_does_not(spark):
 
 
 def test_couriers_from_data_order_or_root(spark):
+    # Courier names and phones are made up for the test.
     rows = [
         (1, "10", T0, json.dumps({"data": {"delivery_man": {"id": "90", "name": "A", "phone": "1"}, "delivery_route": {"id": 4}}})),
         (2, "10", T0, json.dumps({"data": {}, "order": {"delivery_man": {"id": "x9", "name": "B", "phone_number": "2"}}})),

@@ -26,6 +26,7 @@ def ev(event_id, event_type, order_id=1, merchant_id=10, **extra):
 
 
 def test_reject_reasons_in_rule_order(spark):
+    # Made-up posts; several are deliberately truncated, oversized or malformed for the test.
     rows = [
         (at(0), ev("e1", "ORDER_CREATED")),
         (at(1), "x" * 512_001),

@@ -101,6 +101,7 @@ def test_stream_order_state_equals_batch(spark, sf0001):
 
 
 def test_keyed_append_is_idempotent(spark):
+    # Tiny made-up rows.
     path = tempfile.mkdtemp(prefix="append-") + "/t"
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     assert append_new_keys(spark, rows, path, ["k"]) == 2
