@@ -146,3 +146,19 @@ def test_second_reconciliation_finds_no_missing_orders(spark, sf0001):
     again = reconcile.missing_orders(a.audited, a.history, known)
     # Only vendor orders without any usable document can stay missing.
     assert again.select("order_id").exceptAll(missing_docs.select("order_id")).count() == 0
+
+
+def test_named_store_closes_its_latest_open_shift(spark, sf001):
+    open_now = jobs.latest_open_shift(spark, sf001).orderBy("merchant_id").collect()
+    assert open_now
+    store = open_now[0]["merchant_id"]
+    closed = jobs.close_due_shifts(spark, sf001, stores=[store]).collect()
+    assert [(r["merchant_id"], r["reason"]) for r in closed] == [(store, "requested")]
+    assert closed[0]["operation_day"] == open_now[0]["operation_day"]
+
+
+def test_backlog_top_n_is_the_head_of_the_full_ranking(spark, sf0001):
+    full = jobs.pending_events(spark, sf0001).orderBy("rank").limit(5).collect()
+    top = jobs.pending_events(spark, sf0001, n=5).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    assert [r["event_id"] for r in top] == [r["event_id"] for r in full]
