@@ -61,7 +61,10 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
             # Only partitions that receive rows can hold clashing keys; the semi-join on the
             # partition columns lets dynamic partition pruning skip the others.
             current = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
-        new_rows = rows.join(current.select(*keys), keys, "left_anti")
+        # Existing keys that clash with this batch: a semi-join whose small side (the batch's keys) can be
+        # broadcast, so the growing table is scanned but never shuffled; then drop those from the batch.
+        clashing = current.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+        new_rows = rows.join(clashing, keys, "left_anti")
     else:
         new_rows = rows
     new_rows = new_rows.persist()
