@@ -7,6 +7,7 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,17 +16,15 @@ from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a temporary folder only for
-    a local session that has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``, else the checkpoint
+    directory of the running context.  Only a local session that has neither
+    gets a private temporary folder; a cluster session must name a shared one."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shiftbook jobs")
-        root = tempfile.mkdtemp(prefix="shiftbook-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shiftbook-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
