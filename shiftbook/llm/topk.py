@@ -59,23 +59,29 @@ def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.n
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, tile: int = 2048) -> pd.DataFrame:
     """The k best candidates of each query, itself excepted."""
     levels = [(statistics(queries, s), statistics(vectors, s)) for s in RESOLUTIONS]
-    slack = 1e-9 * np.linalg.norm(queries, axis=1)[:, None]
-    sizes = np.linalg.norm(vectors, axis=1)
+    reach, sizes = np.linalg.norm(queries, axis=1)[:, None], np.linalg.norm(vectors, axis=1)
+    large = np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] >= 2**53
     kept_q, kept_v, kept_s = (np.zeros(0, np.int64) for _ in range(3))
     floor = np.full(len(queries), -np.inf)  # each query's k-th best score so far
     for start in range(0, len(vectors), tile):
         here = slice(start, start + tile)
-        # The first resolution looks at all pairs of the tile, finer ones at what is left.
-        of_q, of_v = np.nonzero(levels[0][0] @ levels[0][1][here].T + slack * sizes[here] + 1e-6 >= floor[:, None])
-        of_v += start
-        for q_stats, v_stats in levels[1:]:
-            bound = np.einsum("ij,ij->i", q_stats[of_q], v_stats[of_v]) + slack[of_q, 0] * sizes[of_v] + 1e-6
-            left = bound >= floor[of_q]
-            of_q, of_v = of_q[left], of_v[left]
-        other = query_ids[of_q] != ids[of_v]
-        of_q, of_v = of_q[other], of_v[other]
-        scores = exact_scores(queries[of_q], vectors[of_v])
-        kept_q, kept_v, kept_s = (np.concatenate(x) for x in ((kept_q, of_q), (kept_v, of_v), (kept_s, scores)))
+        open_ = query_ids[:, None] != ids[here]
+        lowest = floor[:, None] - 1e-9 * reach * sizes[here] - 1e-6
+        for q_stats, v_stats in levels:
+            open_ &= q_stats @ v_stats[here].T >= lowest
+            if not open_.any():
+                break
+        # Gathering a pair costs as much as scoring several in one matrix product.
+        if not large and 8 * open_.sum() > open_.size:
+            scores = np.where(open_, queries @ vectors[here].T, -np.inf)
+            if scores.shape[1] > k:
+                floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
+            of_q, of_v = np.nonzero((scores >= floor[:, None]) & open_)
+            found = scores[of_q, of_v].astype(np.int64)
+        else:
+            of_q, of_v = np.nonzero(open_)
+            found = exact_scores(queries[of_q], vectors[of_v + start])
+        kept_q, kept_v, kept_s = (np.concatenate(x) for x in ((kept_q, of_q), (kept_v, of_v + start), (kept_s, found)))
         top = best(kept_q, ids[kept_v], kept_s, k)
         kept_q, kept_v, kept_s = kept_q[top], kept_v[top], kept_s[top]
         full = np.flatnonzero(np.bincount(kept_q, minlength=len(queries)) == k)
