@@ -5,9 +5,8 @@ hashes.  Two fingerprints are linked when at most ``max_bits`` bits differ.
 The links are found by walking pairs of nodes of a binary trie together: a pair
 carries the number of bits in which its two prefixes differ and is dropped once
 that exceeds the budget.  Spark spreads the upper trie levels: fingerprints go
-to the pairs of subtrees that are close enough, and each task walks one pair
-down.  A subtree with too many fingerprints is dealt into parts that are
-compared pairwise, so no task holds more than two parts.
+to the subtrees that are close enough, and each task walks down from one.  A subtree with too many fingerprints is dealt into parts of bounded size
+that are compared with each other.
 
 Defined cases: a null or empty text has fingerprint 0, which links like any
 other; equal texts share one fingerprint and are joined through it; documents
@@ -17,7 +16,7 @@ without an id get a component but never name it; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -136,18 +135,14 @@ def lowest_linked(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
 
 
 def link_parts(max_bits: int):
-    """Walks one pair of trie parts; returns links that connect the same
-    fingerprints as all close pairs do, at most one for each fingerprint."""
-
-    def walk(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        left = np.sort(rows["fingerprint"][rows["side"] == 0].to_numpy("int64").view("uint64"))
-        right = np.sort(rows["fingerprint"][rows["side"] == 1].to_numpy("int64").view("uint64"))
-        if key[0] == key[1]:
-            values, found = left, near_pairs(left, left, max_bits, True)
-        else:
-            values = np.concatenate([left, right])
-            found = ((i, j + len(left)) for i, j in near_pairs(left, right, max_bits, False))
-        low = lowest_linked(len(values), found)
+    """Walks one part of the trie with itself and with its visitors; returns links
+    that connect the same fingerprints as all close pairs do, at most one for each."""
+
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        own, visitors = (np.sort(rows["fingerprint"][rows["visits"] == v].to_numpy("int64").view("uint64")) for v in (False, True))
+        values = np.concatenate([own, visitors])
+        across = ((i, j + len(own)) for i, j in near_pairs(own, visitors, max_bits, False))
+        low = lowest_linked(len(values), chain(near_pairs(own, own, max_bits, True), across))
         moved = np.flatnonzero(low != np.arange(len(values)))
         values = values.view("int64")
         return pd.DataFrame({"a": values[moved], "b": values[low[moved]]})
@@ -155,26 +150,27 @@ def link_parts(max_bits: int):
     return walk
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = 2, part_rows: int = 1 << 14) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_bits: int = 2, part_rows: int = 1 << 16) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints that connect exactly those
-    that chains of at most ``max_bits`` differing bits connect."""
+    that chains of at most ``max_bits`` differing bits connect.
+
+    The trie is cut into subtrees of about ``part_rows`` fingerprints.  Each
+    fingerprint stays at home and visits the parts before its own that are close."""
     values = fingerprints.select("fingerprint").distinct()
-    total = values.count()
-    levels = min(16, max(0, (total // part_rows).bit_length()))
+    levels = min(16, (values.count() // part_rows).bit_length())
     close = [m for m in range(1 << levels) if m.bit_count() <= max_bits]
     node = F.shiftrightunsigned("fingerprint", 64 - levels).cast("int") if levels else F.lit(0)
-    # At most 2**16 rows: one for each subtree at the chosen level.
-    parts = values.groupBy(node.alias("other")).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    own = values.withColumn("node", node).join(F.broadcast(parts.withColumnRenamed("other", "node")), "node")
-    own = own.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int"))
-    met = (own.withColumn("other", F.explode(F.array(*[F.col("node").bitwiseXOR(F.lit(m)) for m in close])))
-           .drop("parts").join(F.broadcast(parts), "other")
-           .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    name = lambda n, p: F.shiftleft(F.col(n).cast("long"), 32) + F.col(p)
-    me, you = name("node", "part"), name("other", "other_part")
-    dealt = met.select(F.least(me, you).alias("low"), F.greatest(me, you).alias("high"),
-                       F.when(me <= you, 0).otherwise(1).alias("side"), "fingerprint")
-    return dealt.groupBy("low", "high").applyInPandas(link_parts(max_bits), "a bigint, b bigint")
+    # At most 2**16 rows: one for each subtree.
+    parts = values.groupBy(node.alias("node")).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    own = values.withColumn("node", node).join(F.broadcast(parts), "node")
+    own = own.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")).drop("parts")
+    near = F.filter(F.array(*[F.col("node").bitwiseXOR(F.lit(m)) for m in close]), lambda other: other <= F.col("node"))
+    met = own.withColumn("other", F.explode(near)).join(F.broadcast(parts.withColumnRenamed("node", "other")), "other")
+    last = F.when(F.col("other") == F.col("node"), F.col("part")).otherwise(F.col("parts") - 1)
+    dealt = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), last)))
+    at_home = (F.col("other") == F.col("node")) & (F.col("other_part") == F.col("part"))
+    return dealt.select("other", "other_part", (~at_home).alias("visits"), "fingerprint").groupBy("other", "other_part").applyInPandas(
+        link_parts(max_bits), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, max_bits: int = 2) -> DataFrame:
