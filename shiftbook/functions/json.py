@@ -92,8 +92,8 @@ def as_double(v: Column) -> Column:
 
 
 def as_money(v: Column, precision: int = 10, scale: int = 2) -> Column:
-    """Number, or numeric text, as a decimal; NULL for null or non-numeric."""
-    return _numeric_or_null(v, "double").cast(f"decimal({precision + 8},{scale + 6})").cast(
+    """Number, or numeric text, as a decimal; NULL for null, non-numeric or too large for the type."""
+    return _numeric_or_null(v, "double").try_cast(f"decimal({precision + 8},{scale + 6})").try_cast(
         f"decimal({precision},{scale})"
     )
 
@@ -121,12 +121,16 @@ def object_check(body: Column, parsed: Column) -> Column:
     """True when ``body`` is exactly one JSON object.
 
     ``parsed`` must come from ``from_json`` with a ``_corrupt_record`` field.
+    ``from_json`` reads the first object and ignores what follows, so a body in
+    which one object may follow another is parsed again as a list of one.
     """
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>")) == 1
     return (
         parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
         & body.rlike(r"^\s*\{")
         & body.rlike(r"\}\s*$")
+        & F.when(body.rlike(r"\}\s*,?\s*\{"), F.coalesce(alone, F.lit(False))).otherwise(True)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.functions import json as J
 from shiftbook.functions.time import local_instant, parse_instant_or_local
-from shiftbook.operators.common import first_per_key, interval_join
+from shiftbook.operators.common import desc_ts, first_per_key, interval_join
 from shiftbook.operators.shifts import SHIFT_KEYS
 
 WINDOW = ["merchant_id", "window_start", "window_end"]
@@ -107,15 +107,17 @@ def correct_couriers(divergence: DataFrame, audited: DataFrame, summaries: DataF
     """Listed orders of divergent couriers, reassigned to the vendor's courier.
 
     An order listed under several divergent couriers takes the one placed
-    last in the vendor's summary.
+    last in the vendor's summary; if several shifts list it, the shift opened
+    last decides.
     """
-    div = divergence.join(audited.select(*SHIFT_KEYS, "window_start", "window_end"), SHIFT_KEYS)
+    div = divergence.join(audited.select(*SHIFT_KEYS, "opened_at", "window_start", "window_end"), SHIFT_KEYS)
     listed = div.join(order_lists.select(*WINDOW, "courier_id", "order_id"), WINDOW + ["courier_id"])
     named = listed.join(summaries.select(*WINDOW, "courier_id", "name", "phone_number", "position"), WINDOW + ["courier_id"])
     local = orders.select("order_id", "merchant_id", F.col("delivery_man_phone").alias("_old_phone"))
     matched = named.join(local, ["order_id", "merchant_id"])
     picked = first_per_key(
-        matched, ["order_id"], F.struct((-F.col("position")).alias("p"), F.col("courier_id").alias("c")),
+        matched, ["order_id"],
+        F.struct(desc_ts("opened_at").alias("o"), (-F.col("position")).alias("p"), F.col("courier_id").alias("c")),
         ["merchant_id", "operation_day", "courier_id", "name", "phone_number", "_old_phone"],
     )
     return picked.select(

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.operators import merge, orders, shifts
+from shiftbook.operators import merge, orders, reconcile, shifts
 from shiftbook.operators.backfill import requested_days, shifts_from_cash_flows
+from shiftbook.operators.common import first_per_key
 from shiftbook.operators.outcomes import event_outcomes
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.jobs import DEFAULT_AS_OF, Audit, _d
 from shiftbook.plans.writers import ORDER_TABLE, closing_enrichment, land_events
 from shiftbook.sinks import publish as pub
-from shiftbook.sinks.storage import append_new_keys, new_location, write_table
+from shiftbook.sinks.storage import append_new_keys, new_location, write_and_read, write_table
 from shiftbook.sources import feeds
 
 
@@ -60,34 +61,44 @@ def build_orders_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def _reconcile(spark: SparkSession, a: Audit, base: str) -> DataFrame:
-    """Recover missing orders, then correct couriers, then attach the register,
-    writing each step; returns one report row per audited shift."""
-    missing = a.missing()
-    recovered = a.recovered()
-    append_new_keys(spark, recovered, f"{base}/recovered_orders", ["order_id"])
-    corrections = a.corrections()
-    write_table(corrections, f"{base}/courier_corrections")
+def _repair(spark: SparkSession, a: Audit, base: str) -> tuple[Audit, DataFrame, DataFrame]:
+    """Inserts the missing orders of the audited shifts, then corrects couriers
+    with the inserted orders among the local ones.  An order missing from several
+    shifts joins the one opened first.  Returns the audit after the insertion,
+    the inserted orders and the corrections, both written under ``base``."""
+    found = a.recovered().join(a.audited.select(*SHIFT_KEYS, "opened_at"), SHIFT_KEYS)
+    order = F.struct("opened_at", "merchant_id", "operation_day")
+    inserted = first_per_key(found, ["order_id"], order, [c for c in found.columns if c not in ("order_id", "opened_at")])
+    write_table(inserted, f"{base}/recovered_orders")
+    inserted = spark.read.parquet(f"{base}/recovered_orders")
+    after = Audit(a.d, a.as_of, a.audited, inserted if a.loaded is None else a.loaded.unionByName(inserted, allowMissingColumns=True))
+    write_table(after.corrections(), f"{base}/courier_corrections")
+    return after, inserted, spark.read.parquet(f"{base}/courier_corrections")
+
+
+def _attach_register(spark: SparkSession, a: Audit, base: str) -> tuple[DataFrame, DataFrame]:
+    """Stores the matched register's totals on each audited shift, and its non-sale movements."""
     cash = a.cash_summary()
     write_table(a.audited.drop("cash_flow_id").join(cash, SHIFT_KEYS, "left"), f"{base}/shifts")
-    ops = a.cash_operations()
-    append_new_keys(spark, ops, f"{base}/cash_flow_operations", ["id"] + SHIFT_KEYS)
+    append_new_keys(spark, a.cash_operations(), f"{base}/cash_flow_operations", ["id"] + SHIFT_KEYS)
+    return spark.read.parquet(f"{base}/shifts"), spark.read.parquet(f"{base}/cash_flow_operations")
+
+
+def _reconcile(spark: SparkSession, a: Audit, base: str) -> DataFrame:
+    """Recovers missing orders, corrects couriers on old and recovered orders,
+    and attaches the register; one report row per audited shift."""
+    after, inserted, corrections = _repair(spark, a, base)
+    audited, operations = _attach_register(spark, a, base)
 
     def per(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(*SHIFT_KEYS).agg(F.count("*").alias(name))
 
-    report = (
-        a.audited.select(*SHIFT_KEYS)
-        .join(per(missing, "missing_orders"), SHIFT_KEYS, "left")
-        .join(per(spark.read.parquet(f"{base}/recovered_orders"), "recovered_orders"), SHIFT_KEYS, "left")
-        .join(per(a.divergence(), "divergent_couriers"), SHIFT_KEYS, "left")
-        .join(per(spark.read.parquet(f"{base}/courier_corrections"), "corrected_orders"), SHIFT_KEYS, "left")
-        .join(cash.select(*SHIFT_KEYS, "cash_flow_id", "cash_flow_final_value"), SHIFT_KEYS, "left")
-        .join(per(spark.read.parquet(f"{base}/cash_flow_operations"), "cash_operations"), SHIFT_KEYS, "left")
-    )
-    counts = ["missing_orders", "recovered_orders", "divergent_couriers", "corrected_orders", "cash_operations"]
-    return report.select(*SHIFT_KEYS, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
-                         "cash_flow_id", "cash_flow_final_value")
+    found = {"missing_orders": a.missing(), "recovered_orders": inserted, "divergent_couriers": after.divergence(),
+             "corrected_orders": corrections, "cash_operations": operations}
+    report = audited.select(*SHIFT_KEYS, "cash_flow_id", "cash_flow_final_value")
+    for name, rows in found.items():
+        report = report.join(per(rows, name), SHIFT_KEYS, "left")
+    return report.select(*SHIFT_KEYS, *[F.coalesce(c, F.lit(0)).alias(c) for c in found], "cash_flow_id", "cash_flow_final_value")
 
 
 def reconcile_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -96,10 +107,38 @@ def reconcile_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return _reconcile(spark, a, new_location(spark, "reconcile"))
 
 
+def recover_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None,
+                   shift: tuple[str, str] | None = None) -> DataFrame:
+    """Repairs the closed shifts opened ``since`` an instant, or the one ``shift``
+    (store, business day), or all: orders that only the vendor knows are inserted
+    and couriers corrected.  Returns one row per inserted or corrected order."""
+    d = _d(spark, data_dir)
+    a = Audit(d, as_of)
+    if since is not None or shift is not None:
+        chosen = a.audited
+        if since is not None:
+            chosen = chosen.filter(F.col("opened_at") >= shifts.ts(since))
+        if shift is not None:
+            chosen = chosen.filter((F.col("merchant_id") == shift[0]) & (F.col("operation_day") == F.lit(shift[1]).cast("date")))
+        a = Audit(d, as_of, chosen)
+    base = new_location(spark, "recover_shifts")
+    after, inserted, corrections = _repair(spark, a, base)
+    _attach_register(spark, a, base)
+    changes = inserted.select("order_id", F.lit(True).alias("recovered")).join(
+        corrections.select("order_id", F.lit(True).alias("corrected"), F.struct(
+            "delivery_man_id", "delivery_man_name", "delivery_man_phone").alias("new")), "order_id", "full_outer")
+    courier = lambda c, kind: F.when(F.col("corrected"), F.col(f"new.{c}")).otherwise(F.col(c)).cast(kind).alias(c)
+    repaired = changes.join(after.orders, "order_id").select(
+        "order_id", "merchant_id", F.coalesce("recovered", F.lit(False)).alias("recovered"),
+        F.coalesce("corrected", F.lit(False)).alias("corrected"), "status", courier("delivery_man_id", "bigint"),
+        courier("delivery_man_name", "string"), courier("delivery_man_phone", "string"))
+    return write_and_read(repaired, "repaired_orders")
+
+
 def close_and_reconcile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         stores: list[str] | None = None) -> DataFrame:
-    """Hourly job: closes due shifts at ``as_of``, finalizes and reconciles
-    every closed shift, and republishes the shift summary."""
+    """Hourly job: closes due shifts at ``as_of``, reconciles those, and
+    finalizes and republishes the summary of all."""
     d = _d(spark, data_dir)
     due = shifts.close_due_shifts(d.shifts(as_of), d.merchants, as_of, stores, d.settings)
     closed_now = due.select(*SHIFT_KEYS, F.col("closed_at").alias("_closed_now"))
@@ -109,27 +148,30 @@ def close_and_reconcile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     base = new_location(spark, "close_and_reconcile")
     final = shifts.finalize_shifts(s, d.shift_stats(as_of))
     write_table(final, f"{base}/finalized")
-    a = Audit(d, as_of)
-    a.audited = a.R.audited_shifts(s, d.settings)
-    report = _reconcile(spark, a, base)
+    closed = reconcile.audited_shifts(s, d.settings).join(closed_now, SHIFT_KEYS, "left_semi")
+    report = _reconcile(spark, Audit(d, as_of, closed), base)
     summary = shifts.shift_summary(s, d.shift_stats(as_of), d.channel_mix(as_of), as_of)
     pub.publish(spark, summary, "shift_summary", f"{base}/published")
     return report.join(final.select(*SHIFT_KEYS, "total_orders", "total_revenue"), SHIFT_KEYS, "left")
 
 
-def _backfill(d, base: str):
-    """Shifts rebuilt from register sessions on requested days, and their
-    vendor-listed orders enriched from the latest usable document with the
-    list's raw status."""
+def _backfill(spark: SparkSession, d, as_of, base: str) -> DataFrame:
+    """Rebuilds shifts from the register sessions of requested days, loads their
+    vendor-listed orders from the latest usable documents with the list's raw
+    status, and reconciles the shifts with those orders in place.  An order
+    belongs to the first session of its day.  Returns the report."""
     sessions = feeds.read_register_sessions(d.inputs.register_sessions)
-    days = requested_days(d.admin_requests, d.settings).withColumnRenamed("day", "operation_day")
-    rebuilt = shifts_from_cash_flows(sessions, d.merchants, d.settings).join(days, SHIFT_KEYS, "left_semi")
-    from shiftbook.operators.reconcile import with_scheduled_window
-
-    windows = with_scheduled_window(rebuilt, d.settings)
+    days = requested_days(d.admin_requests).withColumnRenamed("day", "operation_day")
+    write_table(shifts_from_cash_flows(sessions, d.merchants, d.settings).join(days, SHIFT_KEYS, "left_semi"), f"{base}/shifts")
+    rebuilt = spark.read.parquet(f"{base}/shifts")
+    # Sessions of one store and day share the vendor's window, so they are audited as one shift.
+    whole_days = first_per_key(rebuilt, SHIFT_KEYS, F.struct("opened_at")).drop("closed_at").join(
+        rebuilt.groupBy(*SHIFT_KEYS).agg(F.max("closed_at").alias("closed_at")), SHIFT_KEYS)
+    windows = reconcile.with_scheduled_window(whole_days, d.settings)
     history = feeds.read_order_history(d.inputs.history_pages)
-    listed = history.join(windows.select(*SHIFT_KEYS, "window_start", "window_end"),
-                          ["merchant_id", "window_start", "window_end"])
+    listed = first_per_key(
+        history.join(windows.select(*SHIFT_KEYS, "opened_at", "window_start", "window_end"), ["merchant_id", "window_start", "window_end"]),
+        ["order_id"], F.struct("opened_at", "merchant_id", "status"), [*SHIFT_KEYS, "status"])
     docs = d.latest_docs.join(listed.select("order_id"), "order_id", "left_semi")
     flat = orders.normalized(docs, keep=("merchant_id",)).withColumnRenamed("merchant_id", "_doc_store")
     located = orders.with_distance(
@@ -140,20 +182,15 @@ def _backfill(d, base: str):
         "order_id", *SHIFT_KEYS, F.col("vendor_status").alias("status"), "created_at", "total_value",
         "sales_channel", "order_type", "distance_km", "distance_zone",
     )
-    return rebuilt, loaded
+    write_table(loaded, f"{base}/orders", partition_by=["operation_day"])
+    return _reconcile(spark, Audit(d, as_of, windows, spark.read.parquet(f"{base}/orders")), f"{base}/reconcile")
 
 
 def backfill_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Loads the vendor-listed orders of every shift rebuilt for a history
     request, then reconciles those shifts.  Returns the loaded orders."""
-    d = _d(spark, data_dir)
     base = new_location(spark, "backfill")
-    rebuilt, loaded = _backfill(d, base)
-    write_table(rebuilt, f"{base}/shifts")
-    append_new_keys(spark, loaded, f"{base}/orders", ["order_id"], partition_by=["operation_day"])
-    a = Audit(d, as_of)
-    a.audited = a.R.with_scheduled_window(rebuilt, d.settings)
-    _reconcile(spark, a, f"{base}/reconcile")
+    _backfill(spark, _d(spark, data_dir), as_of, base)
     return spark.read.parquet(f"{base}/orders")
 
 
@@ -164,12 +201,7 @@ def historical_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
     d = _d(spark, data_dir)
     base = new_location(spark, "historical_sync")
-    rebuilt, loaded = _backfill(d, base)
-    write_table(rebuilt, f"{base}/shifts")
-    append_new_keys(spark, loaded, f"{base}/orders", ["order_id"], partition_by=["operation_day"])
-    a = Audit(d, as_of)
-    a.audited = a.R.with_scheduled_window(rebuilt, d.settings)
-    report = _reconcile(spark, a, f"{base}/reconcile")
+    report = _backfill(spark, d, as_of, base)
     sessions = feeds.read_register_sessions(d.inputs.register_sessions)
     progress = backfill_progress(sessions, spark.read.parquet(f"{base}/shifts"), d.admin_requests, d.settings)
     per_store = report.groupBy("merchant_id").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import events, lifecycle, orders, shifts, snapshots
+from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.pipeline import Delivery, shared_delivery
 from shiftbook.sinks.storage import append_new_keys, merge_by_key, new_location, write_and_read, write_table
@@ -246,19 +247,33 @@ class Audit:
     as stages, like the order state they are derived from.
     """
 
-    def __init__(self, d: Delivery, as_of):
+    def __init__(self, d: Delivery, as_of, audited: DataFrame | None = None, loaded: DataFrame | None = None):
+        """``audited`` replaces the closed shifts; ``loaded`` are orders stored besides those of the events."""
         from shiftbook.operators import reconcile
         from shiftbook.sources import feeds
 
         self.d, self.as_of = d, as_of
         self.R, self.Fd = reconcile, feeds
-        self.audited = reconcile.audited_shifts(d.shifts(as_of), d.settings)
-        self.orders = d.orders(as_of)
-        self._memo: dict = {}
+        # Stages over all closed shifts are shared by the jobs of a session; others belong to this audit.
+        self._own: dict | None = None if audited is None and loaded is None else {}
+        self.audited = reconcile.audited_shifts(d.shifts(as_of), d.settings) if audited is None else audited
+        self.orders = d.orders(as_of).select(*self.ORDER_COLUMNS)
+        self.loaded = loaded
+        self.known = d.lifecycle().select("order_id")  # The whole orders table, whenever an order arrived.
+        if loaded is not None:
+            self.orders = self.orders.unionByName(
+                loaded.join(self.orders, "order_id", "left_anti").select(*set(self.ORDER_COLUMNS) & set(loaded.columns)), allowMissingColumns=True)
+            self.known = self.known.unionByName(loaded.select("order_id"))
+
+    ORDER_COLUMNS = ("order_id", "merchant_id", "created_at", "status", "order_type", "delivery_man_id", "delivery_man_name",
+                     "delivery_man_phone")
 
     def _saved(self, name, build):
-        key = ("audit", self.as_of, name, id(self.audited))
-        return self.d._saved(key, build)
+        if self._own is None:
+            return self.d._saved(("audit", self.as_of, name), build)
+        if name not in self._own:
+            self._own[name] = reliable_checkpoint(build())
+        return self._own[name]
 
     @property
     def history(self):
@@ -277,7 +292,7 @@ class Audit:
         return self.d._saved("sessions", lambda: self.Fd.read_register_sessions(self.d.inputs.register_sessions))
 
     def missing(self):
-        return self._saved("missing", lambda: self.R.missing_orders(self.audited, self.history, self.d.lifecycle(self.as_of)))
+        return self._saved("missing", lambda: self.R.missing_orders(self.audited, self.history, self.known))
 
     def recovered(self):
         return self.R.recover_orders(self.missing(), self.d.latest_docs, self.audited, self.d.settings)

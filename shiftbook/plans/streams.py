@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftbook.sinks.storage import new_location
 from shiftbook.streaming import ingest, order_state
 
-
-POSTS_FILE = "webhook_posts.parquet"
+# A stream source must be a folder or a pattern; this one also matches a table that is a single file.
+POSTS = "webhook_posts[.]parquet"
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_location(spark, "stream_ingest")
     q = ingest.start_ingest(
-        spark, data_dir, f"{base}/inbox", f"{base}/quarantine", f"{base}/_checkpoint", file_glob=POSTS_FILE
+        spark, f"{data_dir}/{POSTS}", f"{base}/inbox", f"{base}/quarantine", f"{base}/_checkpoint"
     )
     q.awaitTermination()
     return spark.read.parquet(f"{base}/inbox").select(
@@ -30,8 +30,8 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_location(spark, "stream_orders")
     q = order_state.start_order_state(
-        spark, data_dir, data_dir, f"{base}/inbox", f"{base}/quarantine", f"{base}/state",
-        f"{base}/_checkpoint", file_glob=POSTS_FILE,
+        spark, f"{data_dir}/{POSTS}", data_dir, f"{base}/inbox", f"{base}/quarantine", f"{base}/state",
+        f"{base}/_checkpoint",
     )
     q.awaitTermination()
     return order_state.current_state(spark, f"{base}/state")

@@ -69,7 +69,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
     new_rows = new_rows.persist()
     try:
         n = new_rows.count()
-        if n:
+        if n or not exists(spark, path):  # An empty first batch still makes the table.
             writer = new_rows.write.mode("append")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
