@@ -11,11 +11,11 @@ from shiftbook.functions.time import business_day
 from shiftbook.operators.orders import normalized, with_distance
 
 
-def document_for_events(events: DataFrame, docs: DataFrame) -> DataFrame:
+def document_for_events(events: DataFrame, docs: DataFrame, older: bool = True) -> DataFrame:
     """For each event, the usable document it would have fetched.
 
-    The first usable fetch at or after the event's arrival, else the latest
-    one (ties: smallest body).  ``events`` needs ``event_id``, ``order_id``,
+    The first usable fetch at or after the event's arrival, else (with
+    ``older``) the latest one (ties: smallest body).  ``events`` needs ``event_id``, ``order_id``,
     ``merchant_id``, ``received_at``; ``docs`` comes from
     :func:`shiftbook.sources.documents.parse_order_docs`.  Events without a
     usable document keep NULL document columns.
@@ -48,7 +48,10 @@ def document_for_events(events: DataFrame, docs: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     walked = axis.withColumn("_next", F.last("_doc", ignorenulls=True).over(w)).filter(F.col("_kind") == 0)
-    picked = walked.join(latest, "order_id", "left").withColumn("_pick", F.coalesce("_next", "_latest"))
+    if older:
+        picked = walked.join(latest, "order_id", "left").withColumn("_pick", F.coalesce("_next", "_latest"))
+    else:
+        picked = walked.withColumnRenamed("_next", "_pick")
     return picked.select(
         "order_id",
         *[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
@@ -59,24 +62,25 @@ def document_for_events(events: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def enrich_orders(creates: DataFrame, docs: DataFrame, merchants: DataFrame,
-                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                  settings: Settings = DEFAULT_SETTINGS, older: bool = True) -> DataFrame:
     """One row per create event: the order it produces, or ``ok = false``.
 
     An event fails when no usable document exists for its order or its store
     is unknown; ``error`` says which.  Order fields follow the document's
     alias rules; ``created_at`` falls back to the event's arrival; distance,
-    zone and business day use the event's store.
+    zone and business day use the event's store.  ``doc_key`` is a hash of the
+    chosen document's body; with ``fetched_at`` it finds that document again.
     """
     events = creates.select("event_id", "order_id", "merchant_id", "received_at")
-    with_doc = document_for_events(events, docs)
-    flat = normalized(with_doc.withColumn("d", F.col("d")), keep=(
-        "event_id", "merchant_id", "received_at", "fetched_at", "doc_body"))
+    with_doc = document_for_events(events, docs, older)
+    keyed = with_doc.withColumn("doc_key", F.when(F.col("doc_body").isNotNull(), F.xxhash64("doc_body")))
+    flat = normalized(keyed, keep=("event_id", "merchant_id", "received_at", "fetched_at", "doc_key"))
     stores = merchants.select(
         F.col("merchant_id").alias("_m"), "default_start_time", "default_end_time"
     )
     joined = flat.join(stores, F.col("merchant_id") == F.col("_m"), "left")
     joined = with_distance(joined, merchants, settings=settings)
-    has_doc = F.col("doc_body").isNotNull()
+    has_doc = F.col("doc_key").isNotNull()
     known = F.col("_m").isNotNull()
     ok = has_doc & known
     created = F.coalesce(F.col("created_at"), F.col("received_at"))
@@ -88,7 +92,7 @@ def enrich_orders(creates: DataFrame, docs: DataFrame, merchants: DataFrame,
         "uid", "display_id", "order_type", "sales_channel", "status", "cancellation_reason",
         "total_value", "delivery_fee", "customer_id", "customer_name", "customer_phone",
         "customer_orders_count", "delivery_neighborhood", "delivery_city", "n_items", "n_payments",
-        "distance_km", "distance_zone", "fetched_at", "doc_body",
+        "distance_km", "distance_zone", "fetched_at", "doc_key",
     ]
     return joined.select(
         "event_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.functions.time import parse_instant
@@ -52,38 +53,73 @@ def inbox_rows(deduped: DataFrame) -> DataFrame:
     )
 
 
-def route_events(deduped: DataFrame) -> DataFrame:
-    """Classifies each event as ``create``, ``update``, ``noop`` or ``ignored``.
+def classified(deduped: DataFrame) -> DataFrame:
+    """``deduped`` with ``told_status``, ``action`` and ``event_at``.
 
-    The new status is ``order_status`` when non-empty, else ``new_status``,
+    The told status is ``order_status`` when non-empty, else ``new_status``,
     lower-cased and stripped of surrounding white space.  The event time is
     ``created_at``, else ``timestamp``, else the arrival time.
     """
-    os_ = F.col("order_status")
+    os_, et = F.col("order_status"), F.col("event_type")
     raw = F.when(os_.isNotNull() & (os_ != ""), os_).otherwise(F.col("new_status"))
-    status = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
-    et = F.col("event_type")
+    told = F.col("told_status")
     action = (
         F.when(et == "ORDER_CREATED", "create")
-        .when(et == "ORDER_STATUS_UPDATED", F.when(F.coalesce(status, F.lit("")) != "", "update").otherwise("noop"))
+        .when(et == "ORDER_STATUS_UPDATED", F.when(F.coalesce(told, F.lit("")) != "", "update").otherwise("noop"))
         .otherwise("ignored")
     )
     ca = F.col("created_at_text")
     ev_text = F.when(ca.isNotNull() & (ca != ""), ca).otherwise(F.col("timestamp_text"))
-    routed = deduped.withColumn("action", action)
+    return (
+        deduped.withColumn("told_status", F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")))
+        .withColumn("action", action)
+        .withColumn("event_at", F.coalesce(parse_instant(ev_text), F.col("received_at")))
+    )
+
+
+def route_events(deduped: DataFrame) -> DataFrame:
+    """Classifies each event as ``create``, ``update``, ``noop`` or ``ignored``;
+    only updates carry a new status and a cancellation reason."""
     is_update = F.col("action") == "update"
-    return routed.select(
+    return classified(deduped).select(
         "event_id",
         "order_id",
         "merchant_id",
         "action",
-        F.when(is_update, status).alias("new_status"),
-        F.coalesce(parse_instant(ev_text), F.col("received_at")).alias("event_at"),
+        F.when(is_update, F.col("told_status")).alias("new_status"),
+        "event_at",
         "received_at",
         F.when(is_update, F.col("cancellation_reason")).alias("cancellation_reason"),
     )
 
 
+def order_timeline(deduped: DataFrame) -> DataFrame:
+    """Every status an order went through, in the order things happened, with
+    the minutes it stayed in each.
+
+    Events of equal status in a row are one stay; a status that returns later
+    is a new one.  Events without a status are left out, but a creation without
+    one is ``pending``.  The spelling ``canceled`` counts as ``cancelled``.
+    """
+    status = F.coalesce(F.nullif("told_status", F.lit("")), F.lit("pending"))
+    moved = classified(deduped).filter(F.col("action").isin("create", "update")).withColumn(
+        "status", F.when(status == "canceled", "cancelled").otherwise(status)
+    )
+    in_time = Window.partitionBy("order_id").orderBy("event_at", "received_at", "event_id")
+    first = moved.withColumn("_before", F.lag("status").over(in_time)).filter(~F.col("_before").eqNullSafe(F.col("status")))
+    ended = F.lead("event_at").over(in_time)
+    return first.select(
+        "order_id", F.row_number().over(in_time).alias("position"), "merchant_id", "status", F.col("event_at").alias("started_at"),
+        ended.alias("ended_at"), ((F.unix_micros(ended) - F.unix_micros("event_at")) / 60_000_000).alias("minutes"),
+    )
+
+
+def first_landed(inbox: DataFrame) -> DataFrame:
+    """The inbox with the earliest post of each event (ties: smallest payload),
+    whichever landed first."""
+    return first_per_key(inbox, ["event_id"], F.struct(F.col("received_at").alias("r"), F.col("payload").alias("b"))).select(*inbox.columns)
+
+
 def pending_events(inbox: DataFrame, as_of, n: int | None = None,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The backlog at ``as_of``: pending events under the attempt limit, oldest first.
@@ -101,14 +137,3 @@ def pending_events(inbox: DataFrame, as_of, n: int | None = None,
         top = backlog.orderBy(*order).limit(n)
         return global_rank(top, order).select("rank", *[c for c in backlog.columns])
     return global_rank(backlog, order).select("rank", *[c for c in backlog.columns])
-
-
-def insert_if_absent(existing: DataFrame, batch: DataFrame, key: str = "event_id",
-                     payload: str = "payload") -> DataFrame:
-    """Existing rows unchanged plus, for each key absent from them, the
-    batch's first arrival (ties to the smallest payload).  First write wins:
-    applying the same batch again adds nothing."""
-    order = F.struct(F.col("received_at").alias("r"), F.col(payload).alias("b"))
-    firsts = first_per_key(batch, [key], order)
-    new_rows = firsts.join(existing.select(key), key, "left_anti")
-    return existing.unionByName(new_rows.select(*existing.columns))

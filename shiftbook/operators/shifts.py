@@ -60,8 +60,9 @@ def roll_over_shifts(openings: DataFrame) -> DataFrame:
 
 
 def assign_shifts(openings: DataFrame, merchants: DataFrame, close_requests: DataFrame, as_of,
-                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Shifts with opening, closing (NULL while open at ``as_of``), hours and capacity."""
+                  settings: Settings = DEFAULT_SETTINGS, this_hour: bool = True) -> DataFrame:
+    """Shifts with opening, closing (NULL while open at ``as_of``), hours and capacity.
+    Without ``this_hour``, closings scheduled for the local hour of ``as_of`` are still to come."""
     stores = merchants.select(
         "merchant_id",
         F.col("default_start_time").alias("start_time"),
@@ -76,6 +77,8 @@ def assign_shifts(openings: DataFrame, merchants: DataFrame, close_requests: Dat
         .agg(F.min("_req").alias("_request"))
     )
     scheduled = next_local_hour_after(F.col("opened_at"), (F.col("end_time") / 3600).cast("int"), settings)
+    if not this_hour:
+        scheduled = F.when(~((scheduled <= ts(as_of)) & (scheduled > ts(as_of) - F.expr("INTERVAL 1 HOUR"))), scheduled)
     closing = F.least(F.col("_request"), scheduled, F.col("rolled_over_at"))
     return with_req.select(
         F.concat_ws(":", "merchant_id", F.col("operation_day").cast("string")).alias("shift_id"),

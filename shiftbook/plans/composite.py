@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators import merge, orders, reconcile, shifts
 from shiftbook.operators.backfill import requested_days, shifts_from_cash_flows
-from shiftbook.operators.common import first_per_key
+from shiftbook.operators.common import first_per_key, reliable_checkpoint
 from shiftbook.operators.outcomes import event_outcomes
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.jobs import DEFAULT_AS_OF, Audit, _d
@@ -22,18 +22,33 @@ from shiftbook.sources import feeds
 
 
 def refresh_closed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-enriches every order at its ``closed`` update: status, distance,
-    items and payments come from the closing document; an order never
-    created is created from it.  Returns the refreshed orders table."""
+    """Re-enriches every order at its last ``closed`` update: status, distance,
+    items and payments come from the first document fetched after it, and an
+    order never created is created from it.  A status update that arrived after
+    the closing keeps its status.  Writes the orders, items and payments;
+    returns the orders with the number of each order's items and payments."""
     d = _d(spark, data_dir)
-    from shiftbook.operators.lifecycle import first_creates
-
-    existing = first_creates(d.enriched()).withColumn("updated_at", F.col("received_at")).select(*ORDER_TABLE)
-    closing = closing_enrichment(d).withColumn("updated_at", F.col("fetched_at"))
-    merged = merge.upsert_orders(existing, closing.select(*ORDER_TABLE))
-    path = new_location(spark, "orders_refreshed")
-    write_table(merged, path, partition_by=["operation_day"])
-    return spark.read.parquet(path)
+    base = new_location(spark, "refreshed")
+    state = d.orders()
+    closing = reliable_checkpoint(closing_enrichment(d, last=True))
+    updates = d.routed.filter(F.col("action") == "update").groupBy("order_id").agg(
+        F.max_by(F.struct("received_at", "new_status"), F.struct("received_at", "event_id")).alias("_last"))
+    later = F.col("_last.received_at") > F.col("received_at")
+    batch = closing.join(updates, "order_id", "left").withColumn(
+        "status", F.when(later, F.col("_last.new_status")).otherwise(F.col("status"))
+    ).withColumn("updated_at", F.greatest("fetched_at", "_last.received_at"))
+    write_table(merge.upsert_orders(state.select(*ORDER_TABLE), batch.select(*ORDER_TABLE)), f"{base}/orders", partition_by=["operation_day"])
+
+    # An order's children are those of the one document that its row was last read from.
+    source = ["order_id", "fetched_at", "doc_key"]
+    chosen = closing.select(*source).unionByName(state.join(closing, "order_id", "left_anti").select(*source))
+    docs = d.docs.withColumn("doc_key", F.xxhash64("body")).dropDuplicates(source).join(chosen, source, "left_semi")
+    counts = {}
+    for name, explode in (("items", orders.explode_order_items), ("payments", orders.explode_order_payments)):
+        write_table(explode(docs), f"{base}/order_{name}")
+        counts[name] = spark.read.parquet(f"{base}/order_{name}").groupBy("order_id").agg(F.count("*").alias(f"n_{name}"))
+    refreshed = spark.read.parquet(f"{base}/orders").join(counts["items"], "order_id", "left").join(counts["payments"], "order_id", "left")
+    return refreshed.fillna(0, ["n_items", "n_payments"])
 
 
 def build_orders_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +63,7 @@ def build_orders_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(outcomes, f"{base}/outcomes")
     write_table(outcomes.filter(F.col("status") == "failed"), f"{base}/dead_letter")
     state = d.orders()
-    write_table(state.drop("doc_body"), f"{base}/orders", partition_by=["operation_day"])
+    write_table(state, f"{base}/orders", partition_by=["operation_day"])
     # Children come from each order's latest usable document (its closing version when refreshed).
     docs = d.latest_docs.join(state.select("order_id"), "order_id", "left_semi")
     write_table(orders.explode_order_items(docs), f"{base}/order_items")
@@ -140,10 +155,10 @@ def close_and_reconcile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Hourly job: closes due shifts at ``as_of``, reconciles those, and
     finalizes and republishes the summary of all."""
     d = _d(spark, data_dir)
-    due = shifts.close_due_shifts(d.shifts(as_of), d.merchants, as_of, stores, d.settings)
+    due = shifts.close_due_shifts(d.shifts_before_closing(as_of), d.merchants, as_of, stores, d.settings)
     closed_now = due.select(*SHIFT_KEYS, F.col("closed_at").alias("_closed_now"))
     s = d.shifts(as_of).join(closed_now, SHIFT_KEYS, "left").withColumn(
-        "closed_at", F.coalesce("closed_at", "_closed_now")
+        "closed_at", F.coalesce("_closed_now", "closed_at")
     ).drop("_closed_now")
     base = new_location(spark, "close_and_reconcile")
     final = shifts.finalize_shifts(s, d.shift_stats(as_of))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
-from shiftbook.operators import events, lifecycle, orders, shifts, snapshots
+from shiftbook.operators import events, lifecycle, orders, reports, shifts, snapshots
 from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.pipeline import Delivery, shared_delivery
@@ -137,6 +137,30 @@ def order_details(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     )
 
 
+def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each order stayed in each status."""
+    return events.order_timeline(_d(spark, data_dir).deduped)
+
+
+# -------------------------------------------------------------- reports --
+
+def courier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, delivery minutes, distance and fees of each courier and day."""
+    return reports.courier_performance(_d(spark, data_dir).orders())
+
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store sells, by menu item."""
+    d = _d(spark, data_dir)
+    return reports.product_sales(d.lifecycle(), orders.explode_order_items(d.latest_docs))
+
+
+def cash_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each closed shift's cash register beside its orders."""
+    a = _audit(spark, data_dir, as_of)
+    return reports.cash_audit(a.cash_summary(), a.d.lifecycle(as_of), a.cash_operations())
+
+
 # --------------------------------------------------------------- shifts --
 
 def assign_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -154,7 +178,7 @@ def latest_open_shift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 def close_due_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      stores: list[str] | None = None) -> DataFrame:
     d = _d(spark, data_dir)
-    return shifts.close_due_shifts(d.shifts(as_of), d.merchants, as_of, stores)
+    return shifts.close_due_shifts(d.shifts_before_closing(as_of), d.merchants, as_of, stores)
 
 
 def finalize_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -408,11 +432,10 @@ def attach_cash_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def normalize_cash_operations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Non-sale register movements, appended by operation id and shift (twice: the rerun adds nothing)."""
+    """Non-sale register movements, appended by operation id and shift."""
     ops = _audit(spark, data_dir, as_of).cash_operations()
     path = new_location(spark, "cash_flow_operations")
-    for _ in range(2):
-        append_new_keys(spark, ops, path, ["id"] + SHIFT_KEYS)
+    append_new_keys(spark, ops, path, ["id"] + SHIFT_KEYS)
     return spark.read.parquet(path).select(*ops.columns)
 
 

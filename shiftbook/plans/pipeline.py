@@ -149,6 +149,10 @@ class Delivery:
             lambda: shifts.assign_shifts(self.openings(as_of), self.merchants, self.close_requests, as_of, self.settings),
         )
 
+    def shifts_before_closing(self, as_of) -> DataFrame:
+        """The shifts as the hourly closing job finds them at ``as_of``."""
+        return shifts.assign_shifts(self.openings(as_of), self.merchants, self.close_requests, as_of, self.settings, this_hour=False)
+
     def shift_stats(self, as_of) -> DataFrame:
         return self._once(("stats", as_of), lambda: shifts.shift_order_stats(self.lifecycle(as_of), self.settings))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbook.operators.events import first_landed
 from shiftbook.sinks.storage import new_location
 from shiftbook.streaming import ingest, order_state
 
@@ -22,7 +23,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{data_dir}/{POSTS}", f"{base}/inbox", f"{base}/quarantine", f"{base}/_checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/inbox").select(
+    return first_landed(spark.read.parquet(f"{base}/inbox")).select(
         "event_id", "order_id", "event_type", "order_status", "merchant_id", "payload", "received_at"
     )
 

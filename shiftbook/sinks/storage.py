@@ -48,8 +48,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> int:
-    """Appends the rows whose key is not yet in the table at ``path``.
+                    partition_by: list[str] | None = None, earliest_by: list[str] | None = None) -> int:
+    """Appends the rows whose key is not yet in the table at ``path``, and, with
+    ``earliest_by``, those that come before every row of their key in these columns.
 
     Rerunning with the same rows adds nothing, so a retried micro-batch or job
     is idempotent.  Returns the number of rows appended.
@@ -62,15 +63,20 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
             current = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
         # Existing keys that clash with this batch: a semi-join whose small side (the batch's keys) can be
         # broadcast, so the growing table is scanned but never shuffled; then drop those from the batch.
-        clashing = current.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
-        new_rows = rows.join(clashing, keys, "left_anti")
+        clashing = current.join(rows.select(*keys).distinct(), keys, "left_semi")
+        if earliest_by:
+            place = F.struct(*earliest_by)
+            first = clashing.groupBy(*keys).agg(F.min(place).alias("_first"))
+            new_rows = rows.join(first, keys, "left").filter(F.col("_first").isNull() | (place < F.col("_first"))).select(*rows.columns)
+        else:
+            new_rows = rows.join(clashing.select(*keys), keys, "left_anti")
     else:
         new_rows = rows
     new_rows = new_rows.persist()
     try:
         n = new_rows.count()
         if n or not exists(spark, path):  # An empty first batch still makes the table.
-            writer = new_rows.write.mode("append")
+            writer = arranged(new_rows, partition_by).write.mode("append")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
@@ -79,8 +85,14 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
         new_rows.unpersist()
 
 
+def arranged(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` with each table partition in few tasks, so that few files are
+    written; Spark splits the tasks of a large one."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("errorifexists")
+    writer = arranged(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,11 +1,12 @@
 """Continuous event intake from a stream of webhook posts.
 
 Each micro-batch is validated, rejects are quarantined, and the first arrival
-of every event id not yet in the inbox is appended (``foreachBatch`` with a
-keyed append).  The inbox itself is the permanent deduplication key store,
-so copies arriving days later are still dropped and a micro-batch replayed
-after a restart adds nothing twice.  Posts are expected in arrival order
-across micro-batches, as they are landed.
+of every event id is appended unless the inbox holds one as early
+(``foreachBatch`` with a keyed append).  The inbox itself is the permanent
+deduplication key store, so copies arriving days later are still dropped and a
+micro-batch replayed after a restart adds nothing twice.  Files may be read in
+any order: an earlier post that comes in later is appended too, and
+:func:`shiftbook.operators.events.first_landed` takes the earliest of each event.
 """
 
 from __future__ import annotations

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from shiftbook.functions import json as J
-from shiftbook.plans import composite, streams
+from shiftbook.operators import merge, shifts
+from shiftbook.operators.events import first_landed
+from shiftbook.plans import composite, jobs, streams, writers
 from shiftbook.sources import webhooks
 
 
@@ -44,3 +46,44 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     posts.repartitionByRange(4, "received_at").write.parquet(str(tmp_path / "webhook_posts.parquet"))
     parts = streams.stream_ingest_events(spark, str(tmp_path))
     assert {r["event_id"] for r in parts.collect()} == {r["event_id"] for r in streams.stream_ingest_events(spark, sf0001).collect()}
+
+
+def test_earliest_copy_wins_in_any_file_order(spark, sf0001, tmp_path):
+    wanted = jobs._d(spark, sf0001).inbox
+    posts = spark.read.parquet(f"{sf0001}/webhook_posts.parquet")
+    middle = posts.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    late = F.unix_micros("received_at") >= middle
+    for part in (late, ~late, late):  # The later half lands first, then once more.
+        writers.land_events(spark, posts.filter(part), str(tmp_path / "inbox"), str(tmp_path / "rejects"))
+    landed = first_landed(spark.read.parquet(str(tmp_path / "inbox"))).select(*wanted.columns)
+    assert landed.count() == wanted.count() and landed.exceptAll(wanted).count() == 0
+
+
+def test_closing_batch_uses_no_older_document(spark, sf0001):
+    batch = writers.closing_enrichment(jobs._d(spark, sf0001))
+    assert batch.count() > 0 and batch.filter("fetched_at < received_at").count() == 0
+    rows = batch.withColumn("updated_at", F.col("fetched_at")).select(*writers.ORDER_TABLE)
+    once = merge.upsert_orders(rows.limit(5), rows)
+    assert merge.upsert_orders(once, rows).exceptAll(once).count() == 0
+
+
+def test_refresh_keeps_later_updates_and_replaces_children(spark, sf0001):
+    d = jobs._d(spark, sf0001)
+    refreshed = composite.refresh_closed_orders(spark, sf0001)
+    assert refreshed.count() == refreshed.select("order_id").distinct().count() >= d.orders().count()
+    delivered = d.orders().filter("status = 'delivered'").join(refreshed.select("order_id", F.col("status").alias("now")), "order_id")
+    assert delivered.filter("now in ('pending', 'waiting_confirmation')").count() == 0
+    assert refreshed.filter("n_items > 0").count() > 0
+
+
+def test_scheduled_closing_happens_in_its_hour(spark):
+    # A made-up store open from 18:00 to 02:00, whose shift opened at 18:05 local time.
+    row = spark.sql("""SELECT '1' merchant_id, DATE'2025-03-10' operation_day, TIMESTAMP'2025-03-10 21:05:00Z' opened_at, true is_active,
+                       64800 default_start_time, 7200 default_end_time, 3 default_delivery_capacity""")
+    requests = spark.createDataFrame([], "merchant_id string, requested_at timestamp")
+
+    def due(as_of):
+        found = shifts.assign_shifts(row.select("merchant_id", "operation_day", "opened_at"), row, requests, as_of, this_hour=False)
+        return [r["reason"] for r in shifts.close_due_shifts(found, row, as_of).collect()]
+
+    assert [due(f"2025-03-11 {t}:00+00:00") for t in ("04:59", "05:00", "05:59", "06:00")] == [[], ["scheduled"], ["scheduled"], []]
