@@ -10,7 +10,8 @@ in one canonical form.
 Conversations are cut into blocks of ``BLOCK`` turn numbers.  A block is summed
 up by the best score from each role before it to each role at its end; joining
 those small tables gives the exact best path through any number of blocks, so
-a very long conversation is decoded by many tasks.
+a very long conversation is decoded by many tasks.  Where turn numbers repeat, a
+block with far more lines is cut further, at places in the order of its lines.
 
 Defined cases: a null text is empty; lines without a turn number come last, in
 the order of a hash of their text; repeated rows are lines of their own; an
@@ -33,6 +34,8 @@ ROLES = ("system", "user", "assistant")
 ALIASES = {"system": 0, "user": 1, "human": 1, "customer": 1, "assistant": 2, "ai": 2, "bot": 2, "model": 2, "gpt": 2}
 MARKER = r"^\s*(?:#+\s*|<\|)?(" + "|".join(ALIASES) + r")\s*(?::|>|\|>)\s*"
 BLOCK = 256
+#: A block may have this many times ``BLOCK`` lines before it is cut further.
+CROWD = 4
 #: Trust in a marker, and how often roles follow each other before anything is counted (last row: at the beginning).
 TRUST = 0.98
 HABITS = np.array([[0.1, 1.0, 0.1], [0.1, 0.1, 1.0], [0.1, 1.0, 0.1], [0.5, 1.0, 0.1]])
@@ -52,7 +55,7 @@ def marker_code(role: Column) -> Column:
 
 
 def blocks_of(lines: DataFrame) -> DataFrame:
-    """One row for each block, with its lines in order and the marker before it."""
+    """One row for each block, with at most ``CROWD * BLOCK`` lines in order."""
     text = F.coalesce("text", F.lit(""))
     written = F.regexp_extract(text, "(?i)" + MARKER, 1)
     marker = F.when(marker_code(F.col("role")) >= 0, marker_code(F.col("role"))).otherwise(marker_code(written))
@@ -63,21 +66,58 @@ def blocks_of(lines: DataFrame) -> DataFrame:
     place = F.coalesce(F.col("turn").cast("long"), late + (1 << 50))
     line = F.struct(place.alias("place"), F.xxhash64(text, "role").alias("tie"), F.col("turn").cast("long").alias("turn"),
                     marker.alias("marker"), look.alias("look"), said.alias("text"))
-    grouped = lines.select("conv_id", F.floor(place / BLOCK).alias("block"), line.alias("line")).groupBy("conv_id", "block").agg(
-        F.sort_array(F.collect_list("line")).alias("lines"))
-    order = Window.partitionBy("conv_id").orderBy("block")
-    return saved(grouped.withColumn("before", F.coalesce(F.lag(F.element_at("lines", -1)["marker"]).over(order), F.lit(START))))
+    block = F.floor(place / BLOCK).alias("block")
+    sizes = lines.select("conv_id", block).groupBy("conv_id", "block").agg(F.count("*").alias("size"))
+    crowded = saved(sizes.filter(F.col("size") > CROWD * BLOCK))
+    placed = lines.select("conv_id", block, line.alias("line"))
+    if crowded.isEmpty():
+        return saved(gathered(placed))
+    # Each row here stands for more than CROWD * BLOCK lines, so there are few.
+    known = F.broadcast(crowded.select(F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), "size"))
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("block") == F.col("_block"))
+    return saved(gathered(placed.join(known, same, "left_anti")).unionByName(cut(placed.join(known, same))))
+
+
+def gathered(placed: DataFrame) -> DataFrame:
+    key = F.struct("block", F.lit(0).cast("long").alias("stretch"), F.lit(0).cast("long").alias("piece")).alias("block")
+    return placed.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("line")).alias("lines")).select("conv_id", key, "lines")
+
+
+def cut(crowded: DataFrame) -> DataFrame:
+    """Blocks of at most ``BLOCK`` lines from ``crowded(conv_id, block, size, line)``.
+
+    Equal lines are counted.  Ranges of place and tie hash deal a block's lines
+    into stretches; the lines' positions in a stretch say which piece they are in,
+    and a line with very many copies goes through several pieces."""
+    spot = (F.col("line.place") - F.col("block") * BLOCK) * (1 << 55) + F.shiftright("line.tie", 9) + (1 << 54)
+    dealt = crowded.withColumn("spot", spot).withColumn("bits", F.ceil(F.log2(F.col("size") * 4 / BLOCK)).cast("int"))
+    stretch = F.expr("shiftright(spot, 63 - bits)").alias("stretch")
+    counted = dealt.select("conv_id", "block", stretch, "line").groupBy("conv_id", "block", "stretch", "line").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("conv_id", "block", "stretch").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = counted.withColumn("end", F.sum("n").over(order)).withColumn("start", F.col("end") - F.col("n"))
+    pieces = ranged.withColumn("piece", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))))
+    copies = F.least("end", (F.col("piece") + 1) * BLOCK) - F.greatest("start", F.col("piece") * BLOCK)
+    key = ["conv_id", "block", "stretch", "piece"]
+    parts = pieces.select(*key, F.struct("line", copies.cast("int").alias("copies")).alias("part")).repartition(*key)
+    found = parts.groupBy(*key).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    lines = F.flatten(F.transform("parts", lambda p: F.array_repeat(p["line"], p["copies"])))
+    return found.select("conv_id", F.struct("block", "stretch", "piece").alias("block"), lines.alias("lines"))
 
 
 def learn(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of the next role (rows: the role before, last the
     beginning) and of a line's look by role, counted over all marked lines."""
-    markers = F.concat(F.array("before"), F.col("lines.marker"))
-    pairs = blocks.select(F.explode(F.arrays_zip(markers.alias("a"), F.col("lines.marker").alias("b"), F.col("lines.look").alias("look"))).alias("p"))
-    counts = pairs.filter("p.b >= 0").groupBy("p.a", "p.b", "p.look").agg(F.count("*").alias("n")).collect()
+    markers = F.concat(F.array(F.lit(-1)), F.col("lines.marker"))
+    inside = blocks.select(F.explode(F.arrays_zip(markers.alias("a"), F.col("lines.marker").alias("b"), F.col("lines.look").alias("look"))).alias("p")).select("p.*")
+    # From block to block only the outer markers are needed, not the lines.
+    ends = blocks.select("conv_id", "block", F.col("lines.marker")[0].alias("b"), F.element_at("lines.marker", -1).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("conv_id").orderBy("block"))
+    between = ends.select(F.coalesce(before, F.lit(START)).alias("a"), "b", F.lit(-1).alias("look"))
+    counts = inside.unionByName(between).filter("b >= 0").groupBy("a", "b", "look").agg(F.count("*").alias("n")).collect()
     steps, looks = HABITS.copy(), np.ones((len(ROLES), LOOKS))
     for before, role, look, n in counts:
-        looks[role, look] += n
+        if look >= 0:
+            looks[role, look] += n
         if before >= 0:
             steps[before, role] += n
     return np.log(steps / steps.sum(1, keepdims=True)), np.log(looks / looks.sum(1, keepdims=True))

@@ -145,6 +145,19 @@ def test_chat_recovers_hidden_speakers(spark, monkeypatch):
     assert chat.parse(lines.limit(0)).count() == 0
 
 
+def test_chat_cuts_crowded_turns_and_keeps_their_order(spark, monkeypatch):
+    # Made-up lines: many with one turn number or none, and many copies of one line.
+    many = [(None, turn, ("user", None, "assistant")[i % 3], f"line {i}?"[:5 + i % 4]) for i in range(150) for turn in (3, None)]
+    rows = [*many, *[(None, 3, None, "again")] * 90, *[(1, t, "user", "hi") for t in range(20)]]
+    lines = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    listed = lambda: [line for r in sorted(chat.blocks_of(lines).collect(), key=lambda r: (r["conv_id"] or 0, r["block"])) for line in r["lines"]]
+    whole, told = listed(), sorted(map(str, chat.parse(lines).collect()))
+    monkeypatch.setattr(chat, "BLOCK", 4)
+    assert max(len(r["lines"]) for r in chat.blocks_of(lines).collect()) <= 4 * chat.CROWD
+    assert listed() == whole and len(whole) == len(rows)
+    assert sorted(map(str, chat.parse(lines).collect())) == told
+
+
 def test_secrets_are_masked_and_numbers_stay(spark, docs, none):
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     rows = [(i, f'set token = "{key(i)}" here' if i % 2 else f"order number {10**16 + i * 7919} paid", 1) for i in range(60)]
