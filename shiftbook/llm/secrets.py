@@ -1,11 +1,15 @@
 """Secret scan with a random forest that removes false positives.
 
-Every run of key-like characters with a digit in it is a candidate.  What tells
+Candidates are the whole values that are assigned to a credential's name, of any
+length and characters, and every other long run of key-like characters with a
+digit in it.  What tells
 a credential from a checksum, a number or a long name is its length, how its
 characters follow each other, how much of it common words cover, whether it is
 part of a path, and the words before it.  A random forest learns that from
 labelled findings.  Where a team has no labelled findings yet, ``rule_labels``
-starts it off: a value that is assigned to a credential's name is a secret.
+starts it off: a value that is assigned to a credential's name is a secret, if it
+is not a reference, a type or a word of a sentence.  What is labelled as a secret
+counts as one however rare its kind is; the forest decides on all else.
 
 Defined cases: a null or empty text has no candidates; repeated rows have the
 same findings; without findings of both kinds there is nothing to learn, and the
@@ -31,20 +35,82 @@ from shiftbook.llm.common import saved, table
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
 # Names that credentials are assigned to.
-CREDENTIAL_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "credentials")
+CREDENTIAL_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "credentials",
+                    "authorization", "passphrase")
+ASSIGNMENT = re.compile(r"(?:=+>?|:=?)[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?")
+NAME_BEFORE = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(" + "|".join(CREDENTIAL_NAMES) + r"))[_\-]?[0-9]*[\\\"'`\]]*[ \t]*$")
+QUOTED = re.compile(r"(\\*[\"'`])(?!\s)((?:\\.|[^\\\n])+?)\1")
+# A quote inside a word belongs to the value; a tag or the next parameter does not.
+BARE = re.compile(r"(?:[^\s\"'`<,;&]|[\"'`](?=\w)|<(?![/!A-Za-z])|[,;&](?![\w.\-]{1,60}[=:]))+")
+# A call, an index or a braced term is no value; what stands in it is looked at by itself.
+EXPRESSION = re.compile(r"\$?\{|[A-Za-z_][\w.]{0,80}[(\[]")
+REFERENCE = re.compile(r"\$\w+$|[A-Za-z]+(?:[._][A-Za-z]+)+$")
+NOT_VALUES = {"none", "null", "nil", "true", "false", "undefined", "str", "string", "bytes", "int", "len", "lambda", "any", "optional", "required"}
+# These names alone also stand before other things, so only key-like values count.
+WEAK_NAMES = {"key", "token", "auth", "bearer"}
+KEY_LIKE = re.compile(r"(?=\D*\d)(?:(?=.*[A-Za-z])\S{8,}|\S{16,})|[A-Za-z]{16,}")
 MASK = "[SECRET]"
 FINDING = ("text_key string, start int, length int, before string, before_words array<string>, assigned boolean, quoted boolean, "
            "in_path boolean, value string")
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int, str, bool]]:
+    """Start and end of each value assigned to a credential's name, that name,
+    and whether the value seems to be a literal one."""
+    done = 0
+    for sign in ASSIGNMENT.finditer(text):
+        name = NAME_BEFORE.search(text[max(0, sign.start() - 60):sign.start()]) if sign.start() >= done else None
+        if not name:
+            continue
+        quoted = QUOTED.match(text, sign.end())
+        found = quoted or not EXPRESSION.match(text, sign.end()) and BARE.match(text, sign.end())
+        if not found:
+            continue
+        start, end = found.span(2 if quoted else 0)
+        if not quoted:
+            value = text[start:end].rstrip(",;")
+            end = start + len(value if re.search(r"[(\[{]", value) else value.rstrip(",;)]}"))
+        if end > start:
+            before = text[max(0, sign.start() - 60):sign.start()][:name.start()]
+            weak = name[1].lower() in WEAK_NAMES and not re.search(r"[\w\-]$", before)
+            is_literal = literal(text[start:end], bool(quoted), weak, text[end:end + 20])
+            # A quoted text can hold further assignments.
+            done = done if quoted and not is_literal else end
+            yield start, end, name[1].lower(), is_literal
+
+
+def literal(value: str, quoted: bool, weak: bool, after: str) -> bool:
+    if weak and not KEY_LIKE.fullmatch(value) or re.match(r"\w+://", value):
+        return False
+    if quoted:
+        return True
+    in_sentence = value.isalpha() and re.match(r"[ \t]+\w", after)
+    return not (in_sentence or REFERENCE.match(value) or value.lower() in NOT_VALUES)
+
+
 def candidates(text: str | None) -> Iterator[tuple]:
     """Start, length and surroundings of each candidate in ``text``."""
-    for found in CANDIDATE.finditer(text or ""):
-        start, end = found.span()
-        before = text[max(0, start - 60):start]
-        stem = before.rstrip("\"'` ")
-        yield (start, end - start, before, [w.lower() for w in WORD.findall(before)][-3:], stem.endswith(("=", ":")),
-               before.endswith(('"', "'", "`")), before.endswith(("/", ".", "\\", "?", "&")) or "/" in found[0], found[0])
+    text, whole = text or "", []
+    for start, end, name, is_literal in assigned_values(text):
+        # Long runs in an expression or a sentence are candidates of their own.
+        if is_literal or not CANDIDATE.search(text, start, end):
+            whole.append((start, end))
+            yield surroundings(text, start, end, name, is_literal)
+    at = 0
+    for found in CANDIDATE.finditer(text):
+        while at < len(whole) and whole[at][1] <= found.start():
+            at += 1
+        if at == len(whole) or found.end() <= whole[at][0]:
+            yield surroundings(text, *found.span())
+
+
+def surroundings(text: str, start: int, end: int, name: str | None = None, assigned: bool = False) -> tuple:
+    before, value = text[max(0, start - 60):start], text[start:end]
+    words = [w.lower() for w in WORD.findall(before)]
+    words += [name] if name and name not in words[-1:] else []
+    return (start, end - start, before, words[-3:],
+            assigned if name else before.rstrip("\"'` ").endswith(("=", ":")),
+            before.endswith(('"', "'", "`")), before.endswith(("/", ".", "\\", "?", "&")) or "/" in value, value)
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -112,7 +178,8 @@ def rule_labels(findings: DataFrame) -> DataFrame:
 
 def judge(findings: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 5) -> DataFrame:
     """``findings(features, label)`` with the forest's ``probability`` of a secret
-    and ``is_secret``.  Rows without a label are judged, not learnt from.  The
+    and ``is_secret``, which also holds for all that is labelled as one.  Rows
+    without a label are judged, not learnt from.  The
     forest is trained on at most ``max_rows`` labelled rows, half of each kind at most."""
     sample = [findings.filter(F.col("label") == k).orderBy(F.xxhash64("text_key", "start")).limit(max_rows // 2) for k in (0, 1)]
     sample = saved(sample[0].unionByName(sample[1]).select(array_to_vector("features").alias("vector"), F.col("label").cast("double").alias("label")))
@@ -122,7 +189,8 @@ def judge(findings: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: i
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=7,
                                     rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction").fit(sample)
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))
-    judged = judged.withColumn("probability", vector_to_array("_probability")[1]).withColumn("is_secret", F.col("probability") > 0.5)
+    judged = judged.withColumn("probability", vector_to_array("_probability")[1])
+    judged = judged.withColumn("is_secret", (F.col("probability") > 0.5) | F.coalesce(F.col("label") == 1, F.lit(False)))
     return judged.drop("vector", "_raw", "_probability", "_prediction")
 
 
@@ -157,6 +225,7 @@ def mask(text: str | None, spans) -> str | None:
         return text
     out, at = [], 0
     for start, length in spans:
-        out += [text[at:start], MASK]
-        at = start + length
+        if start >= at:
+            out += [text[at:start], MASK]
+        at = max(at, start + length)
     return "".join([*out, text[at:]])

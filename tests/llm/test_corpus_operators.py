@@ -168,6 +168,20 @@ def test_secrets_are_masked_and_numbers_stay(spark, docs, none):
     assert secrets.mask_secrets(spark, none, "").count() == 0
 
 
+def test_whole_values_of_credentials_are_masked(spark):
+    # All credentials here are made up for the test.
+    jwt = ".".join(hashlib.sha256(str(i).encode()).hexdigest()[:30 + i] for i in range(3))
+    secret = {'password = "%s"': "hunter2024", "DB_PASSWORD=%s": "correcthorse", 'api_key: "%s",': "qwertyuiopasdfgh", "token = %s": jwt,
+              "-H 'Authorization: Bearer %s' x": jwt, '{"clientSecret": "%s", "id": 5}': "a b$c!d", "?user=me&password=%s&page=2": "p@ss,w0rd",
+              "pwd: %s": "it's-2024", r'{\"password\": \"%s\"}': "abc"}
+    plain = ["The key: always be kind", "sorted(rows, key=len)", "password = get_password(user)", '{"key": "colour"}', "password: str", "token = self.token"]
+    noise = [f'token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' if i % 2 else f"order number {10**16 + i * 7919} paid" for i in range(200)]
+    texts = [*(k % v for k, v in secret.items()), *plain, *noise]
+    rows = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id int, text string, n_chars int")
+    clean = [r["text"] for r in secrets.mask_secrets(spark, rows, "").orderBy("doc_id").collect()]
+    assert clean[:len(secret) + len(plain)] == [k % secrets.MASK for k in secret] + plain
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 12)) * 9)
