@@ -173,13 +173,18 @@ def near_links(fingerprints: DataFrame, max_bits: int = 2, part_rows: int = 1 <<
         link_parts(max_bits), "a bigint, b bigint")
 
 
+def rooted(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes(fingerprint, ...)`` with ``root``, the fingerprint that names all linked ones."""
+    roots = connected(near_links(classes, max_bits)).withColumnRenamed("node", "fingerprint")
+    return classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, max_bits: int = 2) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``;
     ``component_id`` is the smallest id among the documents that links reach."""
     marked = saved(with_fingerprint(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", width).drop("text"))
     classes = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    roots = connected(near_links(classes, max_bits)).withColumnRenamed("node", "fingerprint")
-    placed = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    placed = rooted(classes, max_bits)
     named = placed.join(placed.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
@@ -191,8 +196,14 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, that of the
-    smallest id.  Documents without an id are kept."""
-    found = near_duplicates(docs)
-    others = found.filter("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate class: that of the smallest
+    id, then of the smallest hashes of text and row.  Rows without an id come last."""
+    # Two hashes of the whole row tell rows apart where ids repeat or are missing.
+    row = F.struct(F.xxhash64(*docs.columns).alias("_row"), F.hash(*docs.columns).alias("_row2"))
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"), row.alias("row"))
+    marked = with_fingerprint(docs.select("text", rank.alias("rank"))).drop("text")
+    classes = saved(marked.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
+    kept = rooted(classes, 2).groupBy("root").agg(F.min("rank").alias("rank")).select("rank.row.*")
+    # Equal rows are made one before the shuffle, so many copies do not meet in one task.
+    rows = docs.select("*", row.alias("_key")).select(*docs.columns, "_key.*").dropDuplicates(["_row", "_row2"])
+    return rows.join(kept, ["_row", "_row2"], "left_semi").select(*docs.columns)

@@ -107,6 +107,12 @@ def test_simhash_components(spark, docs, none):
     assert kept.columns == docs.columns and kept.filter("doc_id in (6, 7)").count() == 1
 
 
+def test_one_row_of_each_class_stays_where_ids_repeat(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "q r s t u"), (3, "q r s t u"), (None, "v w x y z"), (None, "v w x y z"), (None, "a b c d")]
+    kept = simhash.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id int, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, "a b c d"), (2, "q r s t u"), (None, "v w x y z")]
+
+
 @pytest.mark.parametrize("part_rows", [1 << 16, 40, 7])
 def test_trie_join_links_what_brute_force_links(spark, part_rows):
     rng = np.random.default_rng(5)
