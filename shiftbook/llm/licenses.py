@@ -2,8 +2,8 @@
 
 Each licence template is a short word sequence with key phrases that a real
 notice must hold.  Words are weighed by inverse document frequency over the
-whole corpus, and only the rarest words of a template enter the index, with
-their offsets.  A file looks up those words, rarest first; word positions minus offsets
+whole corpus, and only the rarest words of a template's key phrases enter the
+index, with their offsets.  A file looks up those words, rarest first; word positions minus offsets
 give candidate starts, and a start that all indexed words of a template agree
 on is verified against the key phrases.
 
@@ -57,13 +57,17 @@ NOTICES = (
     Template("apache-2.0", "licensed under the apache license version 2.0", ("apache license", "version 2.0")),
     Template("gpl-2.0", "gnu general public license version 2", ("general public license", "version 2")),
     Template("gpl-3.0", "gnu general public license version 3", ("general public license", "version 3")),
+    *(Template(f"gpl-{n}.0", f"gnu general public license as published by the free software foundation {either}version {n}",
+               ("general public license", f"version {n}")) for n in (2, 3) for either in ("either ", "")),
     Template("lgpl", "gnu lesser general public license"),
     Template("agpl", "gnu affero general public license"),
     Template("mit-terms", "permission is hereby granted free of charge to any person obtaining a copy of this software "
              "and associated documentation files", ("permission is hereby granted free of charge", "this software")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              ("source and binary forms", "with or without modification")),
-    Template("mpl-2.0", "mozilla public license version 2.0", ("mozilla public license",)),
+    Template("mpl", "mozilla public license"),
+    # Also with "v." for "version".
+    Template("mpl-2.0", "mozilla public license version 2.0", ("mozilla public license", "2.0")),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
              "is hereby granted", ("with or without fee",)),
     Template("cc-by-4.0", "cc by 4.0"),
@@ -75,7 +79,7 @@ NOTICES = (
 
 
 class LicenseIndex:
-    """Postings of the ``rare`` highest-IDF words of each template:
+    """Postings of the ``rare`` highest-IDF words of each template's key phrases:
     word -> [(template number, offset in it)]."""
 
     def __init__(self, templates: Iterable[Template], idf: dict[bytes, float], rare: int = 3):
@@ -84,7 +88,8 @@ class LicenseIndex:
         self.lengths, self.needed, self.postings, self.weights = [], [], {}, []
         for n, t in enumerate(self.templates):
             words = words_of(t.text)
-            first = {w: i for i, w in reversed(list(enumerate(words)))}
+            starts = [next(i for i in range(len(words)) if words[i:i + len(p)] == p) for p in self.phrases[n]]
+            first = {w: s + i for s, p in reversed(list(zip(starts, self.phrases[n]))) for i, w in reversed(list(enumerate(p)))}
             chosen = sorted(first, key=lambda w: (-idf.get(w, 0.0), first[w]))[:rare]
             self.lengths.append(len(words))
             self.needed.append(len(chosen))

@@ -74,6 +74,14 @@ def test_license_places_equal_a_plain_scan(docs, none):
     assert licenses.scan(none).count() == 0
 
 
+def test_usual_file_headers_have_their_version(spark):
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    rows = spark.createDataFrame([(gpl,), (mpl,), *[("mozilla public license 1.1",)] * 9], "text string")
+    found = [{p["label"] for p in r["places"]} for r in licenses.scan(rows).collect()]
+    assert found == [{"gpl", "gpl-3.0"}, {"mpl", "mpl-2.0"}, *[{"mpl"}] * 9]
+
+
 def test_fingerprints_recover_the_difference(spark):
     one, two = "\n".join(f"line {i}" for i in range(300)), "\n".join(f"line {i}" for i in range(5, 420))
     rows = spark.createDataFrame([(one, two), (one, one), (None, ""), (one, None), ("a\nb", "a\nc")], "a string, b string")
