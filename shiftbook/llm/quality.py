@@ -178,18 +178,19 @@ class QualityModel:
         return 0.5 * (1 + np.tanh(0.5 * (raw.astype(float) + self.shift)))
 
 
-def fit(labelled: DataFrame, max_rows: int = 1000, max_bytes: int = 16384) -> QualityModel:
-    """Fits the model to ``labelled(id, text, good)``.
-
-    The sample takes up to ``max_rows`` of each label by a hash of the id, so
-    rare bad texts are learned as well as good ones; the result is then shifted to
-    the share of good texts among all labelled ones."""
-    counts = {r["good"]: r["n"] for r in labelled.groupBy("good").agg(F.count("*").alias("n")).collect()}
-    bad, good = counts.get(0, 0), counts.get(1, 0)
-    prior = float(np.log((good + 1) / (bad + 1)))
-    short = labelled.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
-    chosen = [short.filter(F.col("good") == g).orderBy(F.xxhash64("id"), "text").limit(max_rows).select("text", "good") for g in (0, 1)]
-    rows = [r for part in chosen for r in part.collect()]
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 1000, max_bytes: int = 16384) -> QualityModel:
+    """Fits the model to the texts of ``docs(id, text)`` that ``labels(id, good)`` names.
+
+    The sample takes ``max_rows`` of each label by a hash of the id and leaves out those with
+    texts over ``max_bytes``.  So rare bad texts are learned as well as good ones; the
+    result is then shifted to the share of good texts among all labelled ones."""
+    counts = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    prior = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
+    chosen = [labels.filter(F.col("good") == g).orderBy(F.xxhash64("id"), "id").limit(max_rows) for g in (0, 1)]
+    # The sample's ids are few, so they go to the texts and not the texts to them.
+    sample = docs.select("id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
+    rows = sample.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes).select("id", "text", "good").collect()
+    rows.sort(key=lambda r: (r["id"], r["text"] or ""))
     ones = sum(r["good"] for r in rows)
     if not 0 < ones < len(rows):
         return QualityModel(None, prior)
@@ -221,6 +222,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = table(spark, data_dir, "labels").filter("quality is not null").filter(~held_out)
     labels = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").cast("int").alias("good"))
-    model = fit(docs.join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "good"))
+    model = fit(docs.withColumnRenamed("doc_id", "id"), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

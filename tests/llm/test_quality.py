@@ -60,9 +60,10 @@ def test_held_out_texts_are_told_apart(spark, tmp_path):
 
 
 def test_missing_labels_and_empty_tables(spark):
-    schema = "id long, text string, good int"
-    assert quality.fit(spark.createDataFrame([], schema)).scores(["a", None]).tolist() == [0.5, 0.5]
-    model = quality.fit(spark.createDataFrame([(1, "a", 1), (2, None, 1)], schema))
+    none, unlabelled = spark.createDataFrame([], "id long, text string"), spark.createDataFrame([], "id long, good int")
+    assert quality.fit(none, unlabelled).scores(["a", None]).tolist() == [0.5, 0.5]
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "id long, good int")
+    model = quality.fit(spark.createDataFrame([(1, "a"), (2, None)], "id long, text string"), labels)
     assert np.allclose(model.scores(["b"]), 0.75)
-    none = spark.createDataFrame([], schema)
+    assert np.allclose(quality.fit(none, labels).scores(["b"]), 0.75)
     assert none.select(quality.score(F.col("text"), model)).count() == 0
