@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
-from shiftbook.operators import events, lifecycle, orders, reports, shifts, snapshots
+from shiftbook.operators import events, lifecycle, orders, reports, shifts, snapshots, waiting
 from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.pipeline import Delivery, shared_delivery
@@ -261,6 +261,16 @@ def snapshot_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     )
 
 
+def predict_wait_minutes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For every snapshot of the series, how long a customer who orders then
+    will wait, and how likely it is that this is right to within five minutes.
+    The model learns from the weeks before (``past_orders``, ``past_snapshots``)."""
+    d = _d(spark, data_dir)
+    series = snapshots.snapshot_series(d.shifts(as_of), d.versions(as_of), d.couriers, as_of)
+    return waiting.predict_waits(series, d.wait_model).select(
+        *SHIFT_KEYS, "snapshot_at", "orders_total_active", "predicted_wait_minutes", "prediction_confidence")
+
+
 # ------------------------------------------------------- reconciliation --
 
 class Audit:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
-from shiftbook.operators import enrichment, events, lifecycle, orders, shifts
+from shiftbook.operators import enrichment, events, lifecycle, orders, shifts, waiting
 from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.sources import documents, webhooks
 from shiftbook.sources.tables import Inputs, spread
@@ -156,6 +156,10 @@ class Delivery:
     def shift_stats(self, as_of) -> DataFrame:
         return self._once(("stats", as_of), lambda: shifts.shift_order_stats(self.lifecycle(as_of), self.settings))
 
+    @cached_property
+    def wait_model(self) -> waiting.WaitModel | None:
+        return waiting.fit_wait_model(self.inputs.past_orders, self.inputs.past_snapshots, settings=self.settings)
+
     def channel_mix(self, as_of) -> DataFrame:
         return self._once(("channels", as_of), lambda: shifts.shift_channel_mix(self.lifecycle(as_of)))
 

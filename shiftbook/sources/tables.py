@@ -16,6 +16,8 @@ INPUT_TABLES = (
     "register_summaries",
     "register_operations",
     "admin_requests",
+    "past_orders",
+    "past_snapshots",
 )
 
 
