@@ -80,8 +80,13 @@ def classified(deduped: DataFrame) -> DataFrame:
 def route_events(deduped: DataFrame) -> DataFrame:
     """Classifies each event as ``create``, ``update``, ``noop`` or ``ignored``;
     only updates carry a new status and a cancellation reason."""
+    return routed(classified(deduped))
+
+
+def routed(told: DataFrame) -> DataFrame:
+    """:func:`classified` events in the shape of :func:`route_events`."""
     is_update = F.col("action") == "update"
-    return classified(deduped).select(
+    return told.select(
         "event_id",
         "order_id",
         "merchant_id",

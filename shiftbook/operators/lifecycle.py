@@ -70,6 +70,35 @@ def fold_orders(creates: DataFrame, updates: DataFrame, settings: Settings = DEF
     )
 
 
+def fold_by_event_time(told: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """State of every order by when things happened, not when word of them arrived.
+
+    ``told`` are events from :func:`shiftbook.operators.events.classified`, each once.
+    An order's creations and updates are sorted by event time, then arrival,
+    then id, so any order of arrival gives the same state.  ``canceled`` counts as
+    ``cancelled``, and a creation without a status as ``pending``.
+    ``late_events`` counts events that arrived after one that follows them.
+    """
+    told_status = F.coalesce(F.nullif("told_status", F.lit("")), F.lit("pending"))
+    moved = told.filter(F.col("action").isin("create", "update")).withColumn(
+        "status", F.when(told_status == "canceled", settings.cancelled_status).otherwise(told_status))
+    later = Window.partitionBy("order_id").orderBy(F.desc("event_at"), F.desc("received_at"), F.desc("event_id")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    moved = moved.withColumn("late", F.coalesce(F.min("received_at").over(later) < F.col("received_at"), F.lit(False)))
+    place = F.struct("event_at", "received_at", "event_id")
+    names = {"canceled": settings.cancelled_status}
+    explained = (F.col("action") == "update") & F.col("status").isin(*[names.get(s, s) for s in settings.reason_statuses])
+    last = F.max_by(F.struct("status", "event_at"), place)
+    return moved.groupBy("order_id").agg(
+        F.min_by("merchant_id", place).alias("merchant_id"),
+        last["status"].alias("status"),
+        last["event_at"].alias("status_changed_at"),
+        *[F.max(F.when(F.col("status") == names.get(s, s), F.col("event_at"))).alias(column) for s, column in settings.milestones],
+        F.max_by("cancellation_reason", F.when(explained & F.col("cancellation_reason").isNotNull(), place)).alias("cancellation_reason"),
+        F.count_if("late").alias("late_events"),
+    )
+
+
 def attach_couriers(orders: DataFrame, couriers: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Courier fields on delivery orders that reached ``released``; NULL elsewhere.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftbook.operators.events import first_landed
+from shiftbook.operators.lifecycle import fold_by_event_time
 from shiftbook.sinks.storage import new_location
 from shiftbook.streaming import ingest, order_state
 
@@ -29,10 +30,20 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order state with couriers, updates applied as they arrive."""
+    return streamed_state(spark, data_dir, order_state.by_arrival(data_dir))
+
+
+def event_time_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order state by when things happened; a late event corrects what was stored."""
+    return streamed_state(spark, data_dir, fold_by_event_time)
+
+
+def streamed_state(spark: SparkSession, data_dir: str, fold) -> DataFrame:
+    """Streams the posts into an inbox, and the inbox into order state."""
     base = new_location(spark, "stream_orders")
-    q = order_state.start_order_state(
-        spark, f"{data_dir}/{POSTS}", data_dir, f"{base}/inbox", f"{base}/quarantine", f"{base}/state",
-        f"{base}/_checkpoint",
-    )
-    q.awaitTermination()
+    ingest.start_ingest(
+        spark, f"{data_dir}/{POSTS}", f"{base}/inbox", f"{base}/quarantine", f"{base}/_checkpoint"
+    ).awaitTermination()
+    order_state.start_order_state(spark, f"{base}/inbox", f"{base}/state", f"{base}/_state_checkpoint", fold).awaitTermination()
     return order_state.current_state(spark, f"{base}/state")

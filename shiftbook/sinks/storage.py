@@ -99,6 +99,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Writes ``df`` to ``path`` unless an earlier attempt at the same work has
+    finished there.  Nothing is deleted: of an attempt cut off while it put its files in
+    place, rows may stand twice, so readers take one row per key."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Makes the folder ``path`` if it is missing, so that a stream can start before its first file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path
+
+
 def with_partition_date(df: DataFrame, ts: str, name: str) -> DataFrame:
     """Adds the UTC date of ``ts`` as ``name`` (a daily partition column)."""
     return df.withColumn(name, F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int")))

@@ -75,8 +75,8 @@ def validate_events(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
-def valid_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Accepted posts with their typed envelope fields."""
+def valid_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS, keep: tuple = ()) -> DataFrame:
+    """Accepted posts with their typed envelope fields and the columns to ``keep``."""
     return (
         parse_posts(posts, settings)
         .filter(F.col("reject_reason").isNull())
@@ -92,6 +92,7 @@ def valid_posts(posts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
             F.col("e.created_at").alias("created_at_text"),
             F.col("e.timestamp").alias("timestamp_text"),
             F.col("e.cancellation_reason").alias("cancellation_reason"),
+            *keep,
         )
     )
 

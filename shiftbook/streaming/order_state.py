@@ -1,81 +1,91 @@
-"""Continuous order state from a stream of webhook posts.
-
-Per micro-batch: land new events in the inbox (as in
-:mod:`shiftbook.streaming.ingest`), find the orders those events touch, and
-refold just those orders from the whole inbox with the batch operators.  The
-refolded rows are written to a folder keyed by batch id, so a replayed batch
-overwrites its own output.  The current state of an order is its row from
-the greatest batch id.  Late updates are applied by arrival order; the only
-state kept between batches is the inbox itself.
+"""Continuous order state from the event inbox.
+
+The stream of newly landed events (see :mod:`shiftbook.streaming.ingest`) is
+collected by order.  The state store holds each order's few events as small records, without
+their payloads, so a micro-batch folds only the orders that it touches and never
+reads the inbox again.  The batch operators do the folding, so a stream and a batch agree.
+
+When an earlier copy of an event replaces the one known so far, both the order
+it names and the order that the old copy named are folded anew.
+
+Each micro-batch writes the orders it changed to a folder of its own.  The
+current state of an order is its row from the greatest batch id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import events, lifecycle, orders
 from shiftbook.operators.enrichment import enrich_orders
-from shiftbook.plans.writers import land_events
-from shiftbook.sinks.storage import exists
+from shiftbook.sinks.storage import make_folder, write_once
 from shiftbook.sources import documents, webhooks
-from shiftbook.streaming.ingest import post_stream
+from shiftbook.sources.tables import Inputs
+from shiftbook.streaming.common import start_keyed
+from shiftbook.streaming.ingest import INBOX_SCHEMA
 
 STATE_COLUMNS = (
     "order_id", "status", "status_changed_at", "delivered_at", "cancelled_at", "delivery_man_name",
 )
 
 
-def refold(inbox: DataFrame, touched: DataFrame, order_docs: DataFrame, dashboard_docs: DataFrame,
-           merchants: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Current state, with couriers, of the ``touched`` orders from the inbox log."""
-    log = inbox.join(touched, "order_id", "left_semi")
-    posts = log.select("received_at", F.col("payload").alias("body"))
-    routed = events.route_events(events.dedupe_events(webhooks.valid_posts(posts, settings)))
-    docs = documents.parse_order_docs(order_docs.join(touched, "order_id", "left_semi"))
-    creates = lifecycle.first_creates(
-        enrich_orders(routed.filter(F.col("action") == "create"), docs, merchants, settings)
-    )
-    state = lifecycle.fold_orders(creates, lifecycle.applied_updates(routed, creates), settings)
-    couriers = orders.extract_couriers(
-        documents.latest_usable_dashboard_docs(dashboard_docs.join(touched, "order_id", "left_semi"))
-    )
-    return lifecycle.attach_couriers(state, couriers, settings)
-
-
-def start_order_state(spark: SparkSession, source: str, data_dir: str, inbox_path: str, quarantine_path: str,
-                      state_path: str, checkpoint: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, file_glob: str | None = None,
-                      settings: Settings = DEFAULT_SETTINGS):
-    """Starts the order-state query; returns the ``StreamingQuery``."""
-    from shiftbook.sources.tables import Inputs
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        t = Inputs(s, data_dir)
-        batch = batch.persist()
+def order_events(spark: SparkSession, inbox_path: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """All events of each order that a micro-batch touches, kept as streaming state."""
+    landed = spark.readStream.schema(INBOX_SCHEMA).parquet(make_folder(spark, inbox_path))
+    posts = landed.select("received_at", F.col("payload").alias("body"), "other_orders", "batch_id")
+    told = events.classified(webhooks.valid_posts(posts, settings, keep=("other_orders", "batch_id")))
+    event = F.struct("event_id", "batch_id", F.col("order_id").alias("owner"), "merchant_id", "action", "told_status", "event_at",
+                     "received_at", "cancellation_reason")
+    named = F.array_union(F.array("order_id"), "other_orders")
+    return told.select(F.explode(named).alias("order_id"), event.alias("event")).groupBy("order_id").agg(F.collect_set("event").alias("events"))
+
+
+def latest_events(changed: DataFrame) -> DataFrame:
+    """One row per event of the ``changed`` orders: its first copy, if that names the order."""
+    each = changed.select("order_id", F.explode("events").alias("event"))
+    # A copy lands after another one only when it is the earlier of the two.
+    last = each.groupBy("order_id", "event.event_id").agg(F.max_by("event", "event.batch_id").alias("event"))
+    return last.filter("event.owner = order_id").select("order_id", "event.*").drop("owner", "batch_id")
+
+
+def by_arrival(data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Callable[[DataFrame], DataFrame]:
+    """Folds events in the order of their arrival, with the documents and couriers of ``data_dir``."""
+
+    def fold(log: DataFrame) -> DataFrame:
+        t, touched = Inputs(log.sparkSession, data_dir), log.select("order_id").distinct()
+        routed = events.routed(log)
+        docs = documents.parse_order_docs(t.order_docs.join(touched, "order_id", "left_semi"))
+        creates = lifecycle.first_creates(enrich_orders(routed.filter(F.col("action") == "create"), docs, t.merchants, settings))
+        state = lifecycle.fold_orders(creates, lifecycle.applied_updates(routed, creates), settings)
+        dashboards = documents.latest_usable_dashboard_docs(t.dashboard_docs.join(touched, "order_id", "left_semi"))
+        return lifecycle.attach_couriers(state, orders.extract_couriers(dashboards), settings).select(*STATE_COLUMNS)
+
+    return fold
+
+
+def start_order_state(spark: SparkSession, inbox_path: str, state_path: str, checkpoint: str, fold: Callable[[DataFrame], DataFrame],
+                      available_now: bool = True, settings: Settings = DEFAULT_SETTINGS):
+    """Starts the order-state query, which gives the events of changed orders to
+    ``fold`` and keeps what it returns; returns the ``StreamingQuery``."""
+
+    def step(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         try:
-            land_events(s, batch, inbox_path, quarantine_path)
-            if not exists(s, inbox_path):
-                return
-            touched = webhooks.valid_posts(batch, settings).select("order_id").distinct()
-            state = refold(s.read.parquet(inbox_path), touched, t.order_docs, t.dashboard_docs, t.merchants, settings)
-            state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            state = fold(latest_events(changed)).withColumn("known", F.lit(True))
+            # An order may lose its only event to another order; its row then says that there is none.
+            write_once(changed.select("order_id").join(state, "order_id", "left"), f"{state_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            changed.unpersist()
 
-    writer = (
-        post_stream(spark, source, max_files_per_trigger, file_glob)
-        .writeStream.foreachBatch(step)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return start_keyed(order_events(spark, inbox_path, settings), step, checkpoint, available_now)
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Each order's row from the latest micro-batch that touched it."""
     rows = spark.read.parquet(state_path)
-    latest = F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "order_id"]), F.col("batch_id"))
-    return rows.groupBy("order_id").agg(latest.alias("_s")).select("order_id", "_s.*")
+    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("order_id", "batch_id")]), F.col("batch_id"))
+    return rows.groupBy("order_id").agg(latest.alias("_s")).filter("_s.known").select("order_id", "_s.*").drop("known")

@@ -89,9 +89,9 @@ def test_stream_order_state_equals_batch(spark, sf0001):
             for f in os.listdir(p):
                 if f.endswith(".parquet"):
                     shutil.copy(os.path.join(p, f), os.path.join(staging, f"posts-{i:03d}.parquet"))
-            q = order_state.start_order_state(spark, staging, sf0001, f"{out}/inbox", f"{out}/q", f"{out}/state",
-                                              f"{out}/ckpt")
-            q.awaitTermination()
+            ingest.start_ingest(spark, staging, f"{out}/inbox", f"{out}/q", f"{out}/ckpt").awaitTermination()
+            order_state.start_order_state(spark, f"{out}/inbox", f"{out}/state", f"{out}/state_ckpt",
+                                          order_state.by_arrival(sf0001)).awaitTermination()
         got = order_state.current_state(spark, f"{out}/state").select(*order_state.STATE_COLUMNS)
         want = jobs._d(spark, sf0001).orders().select(*order_state.STATE_COLUMNS)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
