@@ -8,9 +8,11 @@ the log once per tick:
 
 * status counts are +1/-1 deltas at the first tick of each version's
   validity, summed and then accumulated along the tick axis of each shift;
-* metrics that need the members of a tick (distinct busy couriers, the last
-  five deliveries, the trailing hour) expand only the short versions that
-  can contribute to them.
+* distinct busy couriers and the trailing hour expand only the short versions
+  that can contribute to them;
+* a delivered order counts among the last deliveries of every tick until its
+  shift ends.  It goes to the few power-of-two blocks of ticks that make up that
+  time; each block keeps its last five, and a tick takes the last five of its blocks.
 """
 
 from __future__ import annotations
@@ -171,6 +173,43 @@ def _version_span(versions: DataFrame, ticks: DataFrame, lo: Column, hi: Column,
     return j.withColumn("_t0", _ceil_step(start, step)).withColumn("_t1", _ceil_step(stop, step))
 
 
+def tick_blocks(first: Column, end: Column) -> Column:
+    """The fewest blocks ``(level, block)`` that make up the ticks from ``first``
+    up to ``end`` (exclusive): block ``b`` of level ``k`` holds the ``2**k`` ticks
+    from ``b * 2**k`` on.  At most two are taken from each level."""
+    down = lambda n, k: F.call_function("shiftright", n, k)
+    levels = F.sequence(F.lit(0), F.ceil(F.log2((end - first).cast("double"))).cast("int"))
+
+    def ends(k: Column) -> Column:
+        low, high = -down(-first, k), down(end, k)
+        block = lambda odd, at: F.when((low < high) & (odd % 2 != 0), F.struct(k.alias("level"), at.alias("block")))
+        return F.array(block(low, low), block(high, high - 1))
+
+    return F.filter(F.flatten(F.transform(levels, ends)), lambda b: b.isNotNull())
+
+
+def last_deliveries_by_tick(deliveries: DataFrame, grid: DataFrame, step: int, n: int) -> DataFrame:
+    """The last ``n`` of the ``deliveries`` that hold at each tick of ``grid``.
+
+    ``deliveries`` hold from ``_t0`` up to ``_t1``.  Each becomes a number of rows that grows
+    with the logarithm of its ticks."""
+    latest = [F.col("delivered_at").desc(), F.col("order_id").desc()]
+
+    def top(rows: DataFrame, keys: list[str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*latest))
+        return rows.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+
+    index = lambda c: F.floor(F.col(c) / step)
+    held = deliveries.filter(F.col("_t1") > F.col("_t0")).select(
+        *SHIFT_KEYS, "order_id", "confirmed_at", "ready_at", "released_at", "delivered_at",
+        F.inline(tick_blocks(index("_t0"), index("_t1"))))
+    blocks = top(held, [*SHIFT_KEYS, "level", "block"])
+    deepest = blocks.groupBy(*SHIFT_KEYS).agg(F.max("level").alias("_deepest"))
+    lookups = grid.select(*SHIFT_KEYS, "tick").join(deepest, SHIFT_KEYS).withColumn(
+        "level", F.explode(F.sequence(F.lit(0), "_deepest"))).withColumn("block", F.call_function("shiftright", index("tick"), F.col("level")))
+    return top(lookups.join(blocks, [*SHIFT_KEYS, "level", "block"]), [*SHIFT_KEYS, "tick"])
+
+
 def snapshot_series(shifts: DataFrame, versions: DataFrame, couriers: DataFrame, as_of,
                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Snapshots every ``snapshot_every_seconds`` while each shift is open.
@@ -240,9 +279,7 @@ def snapshot_series(shifts: DataFrame, versions: DataFrame, couriers: DataFrame,
         & F.col("confirmed_at").isNotNull() & F.col("ready_at").isNotNull()
         & F.col("released_at").isNotNull() & F.col("delivered_at").isNotNull()
     )
-    per_tick = expand(_version_span(cand, ticks, F.col("_from"), F.col("_to"), step))
-    w = Window.partitionBy(*SHIFT_KEYS, "tick").orderBy(F.col("delivered_at").desc(), F.col("order_id").desc())
-    top = per_tick.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= settings.recent_deliveries)
+    top = last_deliveries_by_tick(_version_span(cand, ticks, F.col("_from"), F.col("_to"), step), grid, step, settings.recent_deliveries)
     avgs = top.groupBy(*SHIFT_KEYS, "tick").agg(
         F.avg(minutes_between(F.col("confirmed_at"), F.col("ready_at"))).alias("_prep"),
         F.avg(minutes_between(F.col("released_at"), F.col("delivered_at"))).alias("_deliv"),
