@@ -8,9 +8,33 @@ from pyspark.sql.window import Window
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.functions.time import business_day
+from shiftbook.operators.common import point_bucket
 from shiftbook.operators.orders import normalized, with_distance
 
 
+def next_fetches(events: DataFrame, times: DataFrame, range_seconds: int = 3600) -> DataFrame:
+    """``events(order_id, event_id, received_at)`` with ``fetched_at``: the first of their
+    order's fetch ``times`` at or after the event, or NULL.
+
+    The lookup runs in two levels and moves nothing but keys and times.  Within each
+    time range of an order, a window carries fetches back to the events before them; across
+    ranges, one row each carries the first fetch of the nearest later range.  So even an
+    order with very many events is spread over as many tasks as it has ranges.
+    """
+    axis = events.select("order_id", "event_id", F.col("received_at").alias("_t"), F.lit(None).cast("timestamp").alias("_fetch")).unionByName(
+        times.select("order_id", F.lit(None).cast("string").alias("event_id"), F.col("fetched_at").alias("_t"), F.col("fetched_at").alias("_fetch"))
+    ).withColumns({"_range": point_bucket(F.col("_t"), range_seconds), "_is_event": F.col("_fetch").isNull()})
+    # Latest first; a fetch at the very instant of an event counts.
+    within = Window.partitionBy("order_id", "_range").orderBy(F.col("_t").desc(), "_is_event").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("order_id").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = axis.groupBy("order_id", "_range").agg(F.min("_fetch").alias("_first")).select(
+        "order_id", "_range", F.last("_first", ignorenulls=True).over(later).alias("_later"))
+    near = axis.withColumn("_near", F.last("_fetch", ignorenulls=True).over(within)).filter("_is_event")
+    return near.join(carried, ["order_id", "_range"]).select(
+        "order_id", "event_id", F.col("_t").alias("received_at"), F.coalesce("_near", "_later").alias("fetched_at"))
+
+
 def document_for_events(events: DataFrame, docs: DataFrame, older: bool = True) -> DataFrame:
     """For each event, the usable document it would have fetched.
 
@@ -20,45 +44,19 @@ def document_for_events(events: DataFrame, docs: DataFrame, older: bool = True)
     :func:`shiftbook.sources.documents.parse_order_docs`.  Events without a
     usable document keep NULL document columns.
 
-    This is an as-of lookup, done without pairing events with documents:
-    events and fetches of an order share one time axis, and a running
-    window walking it backwards carries the nearest fetch at or after each
-    event (linear in the order's rows).  The "latest" fallback is a
-    one-row-per-order aggregate.
+    Fetches are chosen by their times alone; the documents themselves are
+    shuffled once, to be joined to the events that chose them.
     """
-    usable = docs.filter("usable").select(
-        "order_id", F.struct(F.col("fetched_at").alias("t"), F.col("body").alias("body"), F.col("d").alias("d")).alias("_doc")
-    )
-    latest = usable.groupBy("order_id").agg(
-        F.min_by("_doc", F.struct((-F.unix_micros("_doc.t")).alias("t"), F.col("_doc.body").alias("b"))).alias("_latest")
-    )
-    ev_cols = [c for c in events.columns if c != "order_id"]
-    axis = events.select(
-        "order_id", F.col("received_at").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_b"),
-        F.struct(*ev_cols).alias("_ev"), F.lit(None).cast(usable.schema["_doc"].dataType).alias("_doc"),
-    ).unionByName(
-        usable.select(
-            "order_id", F.col("_doc.t").alias("_t"), F.lit(1).alias("_kind"), F.col("_doc.body").alias("_b"),
-            F.lit(None).cast(events.select(F.struct(*ev_cols).alias("e")).schema["e"].dataType).alias("_ev"), "_doc",
-        )
-    )
-    # Latest first; at equal times fetches come before events (a fetch at the arrival instant counts),
-    # and among equal fetch times the smallest body is seen last, so it is the one carried.
-    w = Window.partitionBy("order_id").orderBy(F.col("_t").desc(), F.col("_kind").desc(), F.col("_b").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    walked = axis.withColumn("_next", F.last("_doc", ignorenulls=True).over(w)).filter(F.col("_kind") == 0)
+    usable = docs.filter("usable")
+    times = usable.select("order_id", "fetched_at").distinct()
+    chosen = next_fetches(events, times)
     if older:
-        picked = walked.join(latest, "order_id", "left").withColumn("_pick", F.coalesce("_next", "_latest"))
-    else:
-        picked = walked.withColumnRenamed("_next", "_pick")
-    return picked.select(
-        "order_id",
-        *[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
-        F.col("_pick.t").alias("fetched_at"),
-        F.col("_pick.body").alias("doc_body"),
-        F.col("_pick.d").alias("d"),
-    )
+        latest = times.groupBy("order_id").agg(F.max("fetched_at").alias("_latest"))
+        chosen = chosen.join(latest, "order_id", "left").withColumn("fetched_at", F.coalesce("fetched_at", "_latest")).drop("_latest")
+    fetched = usable.groupBy("order_id", "fetched_at").agg(F.min_by(F.struct("body", "d"), "body").alias("_doc"))
+    keys = ["order_id", "event_id", "received_at"]
+    return events.join(chosen, keys).join(fetched, ["order_id", "fetched_at"], "left").select(
+        *events.columns, "fetched_at", F.col("_doc.body").alias("doc_body"), F.col("_doc.d").alias("d"))
 
 
 def enrich_orders(creates: DataFrame, docs: DataFrame, merchants: DataFrame,

@@ -110,3 +110,15 @@ def test_event_takes_first_document_fetched_after_it_else_latest(spark):
     assert json.loads(out["e2"]["doc_body"])["status"] == "old"
     assert out["e3"]["doc_body"] is None
 
+
+
+def test_next_fetch_equals_a_plain_search_across_ranges(spark):
+    from datetime import datetime, timedelta
+
+    at = lambda minute: datetime(2025, 3, 3) + timedelta(minutes=minute)
+    fetched = {1: [3, 3, 64, 65, 300, 1000], 2: [10], 3: []}
+    asked = [(order, f"{order}-{m}", m) for order in fetched for m in [*range(0, 80, 3), 64, 239, 240, 299, 300, 301, 1000, 1001]]
+    times = spark.createDataFrame([(o, at(m)) for o, found in fetched.items() for m in found], "order_id long, fetched_at timestamp")
+    events = spark.createDataFrame([(o, e, at(m)) for o, e, m in asked], "order_id long, event_id string, received_at timestamp")
+    got = {r.event_id: r.fetched_at for r in enrichment.next_fetches(events, times).collect()}
+    assert got == {e: next((at(f) for f in fetched[o] if f >= m), None) for o, e, m in asked}
