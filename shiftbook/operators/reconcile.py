@@ -49,10 +49,11 @@ def recover_orders(missing: DataFrame, latest_docs: DataFrame, audited: DataFram
     """Minimal order rows for missing orders that have a usable vendor document.
 
     Recovery reads the vendor's camel-case keys and books the order on the
-    audited shift and its store.
+    audited shift and its store; one missing from several shifts joins the one opened first.
     """
     docs = latest_docs.select("order_id", "d")
-    j = missing.join(docs, "order_id").join(audited.select(*SHIFT_KEYS, "opened_at"), SHIFT_KEYS)
+    shifts = missing.join(audited.select(*SHIFT_KEYS, "opened_at"), SHIFT_KEYS)
+    j = first_per_key(shifts, ["order_id"], F.struct("opened_at", *SHIFT_KEYS), [*SHIFT_KEYS, "opened_at"]).join(docs, "order_id")
     d = F.col("d")
     short = d["shortId"]
     id_text = F.coalesce(J.as_text(d["id"]), F.col("order_id").cast("string"))
@@ -78,7 +79,7 @@ def _audit_orders(audited: DataFrame, orders: DataFrame, settings: Settings) ->
         (F.col("order_type") == settings.default_order_type) & F.col("delivery_man_id").isNotNull()
     ).select(
         "order_id", "merchant_id", "created_at", "status", "delivery_man_id", "delivery_man_name",
-        "delivery_man_phone",
+        F.col("operation_day").alias("own_day"),
     )
     s = audited.select("merchant_id", F.col("operation_day").alias("audit_day"), "opened_at", "closed_at")
     return interval_join(o, s, ["merchant_id"], "created_at", "opened_at", "closed_at", settings.range_bucket_seconds)
@@ -132,14 +133,17 @@ def correct_couriers(divergence: DataFrame, audited: DataFrame, summaries: DataF
 
 def courier_audit(corrections: DataFrame, audited: DataFrame, orders: DataFrame,
                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Before/after view of couriers for shifts that receive corrections."""
+    """Before/after view of couriers for shifts that receive corrections.  An
+    order created as one shift closes and the next opens stands in its own one."""
     touched = corrections.select(*SHIFT_KEYS).distinct()
     shifts = audited.join(touched, SHIFT_KEYS, "left_semi")
     current = _audit_orders(shifts, orders, settings).select(
         "order_id", "merchant_id", F.col("audit_day").alias("operation_day"), "status",
         F.col("delivery_man_id").cast("bigint").alias("old_courier_id"),
         F.col("delivery_man_name").alias("old_courier_name"),
+        (~F.col("audit_day").eqNullSafe(F.col("own_day"))).alias("_foreign"),
     )
+    current = first_per_key(current, ["order_id"], F.struct("_foreign", "operation_day")).drop("_foreign")
     change = corrections.select(
         "order_id",
         F.col("merchant_id").alias("_cm"),
@@ -168,6 +172,42 @@ def courier_audit(corrections: DataFrame, audited: DataFrame, orders: DataFrame,
     )
 
 
+def _set_digests(pairs: DataFrame, name: str) -> DataFrame:
+    """Each courier's set of orders in a vendor window as a few numbers that don't depend on its order."""
+    digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64("order_id")), F.sum(F.hash("order_id")))
+    return pairs.groupBy(*WINDOW, "courier_id").agg(digest.alias(name))
+
+
+def courier_swaps(audited: DataFrame, orders: DataFrame, order_lists: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Deliveries of audited shifts whose courier differs from the vendor's lists.
+
+    Both sides first sum up each courier's orders per window.  An order can only
+    differ if it belongs to a courier whose two digests differ, here or there; only those
+    orders are compared one by one.  Shifts without a landed list are left out.
+    """
+    listed = order_lists.filter("courier_id IS NOT NULL AND order_id IS NOT NULL").select(*WINDOW, "courier_id", "order_id").distinct()
+    shifts = audited.join(order_lists.select(*WINDOW).distinct(), WINDOW, "left_semi").select(*SHIFT_KEYS, "window_start", "window_end")
+    local = orders.filter(F.col("order_type") == settings.default_order_type).join(shifts, SHIFT_KEYS).select(
+        *WINDOW, "operation_day", "order_id", "status", F.col("delivery_man_id").cast("bigint").alias("courier_id"), "delivery_man_name")
+    assigned = local.filter("courier_id IS NOT NULL")
+    both = _set_digests(assigned, "here").join(_set_digests(listed, "there"), WINDOW + ["courier_id"], "full_outer")
+    changed = both.filter(~F.col("here").eqNullSafe(F.col("there"))).select(*WINDOW, "courier_id")
+    touched = assigned.join(changed, WINDOW + ["courier_id"], "left_semi").select("merchant_id", "order_id").union(
+        listed.join(changed, WINDOW + ["courier_id"], "left_semi").select("merchant_id", "order_id")).distinct()
+    keys = ["merchant_id", "order_id"]
+    vendor = listed.join(touched, keys, "left_semi").groupBy(*keys).agg(F.sort_array(F.collect_set("courier_id")).alias("vendor_courier_ids"))
+    none = F.array().cast("array<bigint>")
+    mine, theirs = F.col("courier_id"), F.coalesce("vendor_courier_ids", none)
+    kind = (
+        F.when(mine.isNull(), "unknown_here").when(F.size(theirs) == 0, "unlisted")
+        .when(F.array_contains(theirs, mine), "shared").otherwise("swapped")
+    )
+    differs = ~F.when(mine.isNull(), none).otherwise(F.array(mine)).eqNullSafe(theirs)
+    return local.join(touched, keys, "left_semi").join(vendor, keys, "left").filter(differs).select(
+        "order_id", "merchant_id", "operation_day", "status", mine.alias("local_courier_id"), F.col("delivery_man_name").alias("local_courier_name"),
+        theirs.alias("vendor_courier_ids"), kind.alias("kind"))
+
+
 def match_cash_flows(audited: DataFrame, sessions: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """First-listed register session opened within the band around each shift's opening."""
     band = settings.register_match_seconds * 1_000_000

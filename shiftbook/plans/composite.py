@@ -78,13 +78,9 @@ def build_orders_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repair(spark: SparkSession, a: Audit, base: str) -> tuple[Audit, DataFrame, DataFrame]:
     """Inserts the missing orders of the audited shifts, then corrects couriers
-    with the inserted orders among the local ones.  An order missing from several
-    shifts joins the one opened first.  Returns the audit after the insertion,
-    the inserted orders and the corrections, both written under ``base``."""
-    found = a.recovered().join(a.audited.select(*SHIFT_KEYS, "opened_at"), SHIFT_KEYS)
-    order = F.struct("opened_at", "merchant_id", "operation_day")
-    inserted = first_per_key(found, ["order_id"], order, [c for c in found.columns if c not in ("order_id", "opened_at")])
-    write_table(inserted, f"{base}/recovered_orders")
+    with the inserted orders among the local ones.  Returns the audit after the
+    insertion, the inserted orders and the corrections, both written under ``base``."""
+    write_table(a.recovered(), f"{base}/recovered_orders")
     inserted = spark.read.parquet(f"{base}/recovered_orders")
     after = Audit(a.d, a.as_of, a.audited, inserted if a.loaded is None else a.loaded.unionByName(inserted, allowMissingColumns=True))
     write_table(after.corrections(), f"{base}/courier_corrections")

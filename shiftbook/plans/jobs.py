@@ -299,7 +299,7 @@ class Audit:
                 loaded.join(self.orders, "order_id", "left_anti").select(*set(self.ORDER_COLUMNS) & set(loaded.columns)), allowMissingColumns=True)
             self.known = self.known.unionByName(loaded.select("order_id"))
 
-    ORDER_COLUMNS = ("order_id", "merchant_id", "created_at", "status", "order_type", "delivery_man_id", "delivery_man_name",
+    ORDER_COLUMNS = ("order_id", "merchant_id", "operation_day", "created_at", "status", "order_type", "delivery_man_id", "delivery_man_name",
                      "delivery_man_phone")
 
     def _saved(self, name, build):
@@ -429,6 +429,12 @@ def courier_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return a.R.courier_audit(a.corrections(), a.audited, a.orders, a.d.settings)
 
 
+def courier_swaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Deliveries of closed shifts whose courier differs from the vendor's lists, even where totals agree."""
+    a = _audit(spark, data_dir, as_of)
+    return a.R.courier_swaps(a.audited, a.d.orders(as_of), a.order_lists, a.d.settings)
+
+
 def match_cash_flows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _audit(spark, data_dir, as_of).cash_matches()
 

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook.operators.common import first_per_key
+
 
 def storage_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, else the checkpoint
@@ -49,40 +51,42 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                     partition_by: list[str] | None = None, earliest_by: list[str] | None = None) -> int:
-    """Appends the rows whose key is not yet in the table at ``path``, and, with
-    ``earliest_by``, those that come before every row of their key in these columns.
+    """Appends one row for each key that is not yet in the table at ``path``.
 
-    Rerunning with the same rows adds nothing, so a retried micro-batch or job
-    is idempotent.  Returns the number of rows appended.
+    With ``earliest_by`` it is the key's earliest row in these columns, and it is appended too if
+    it comes before every row of its key in the table.  Rerunning with the same
+    rows adds nothing, so a retried job is idempotent.  Returns the number of rows appended.
     """
-    if exists(spark, path):
-        current = spark.read.parquet(path)
-        if partition_by:
-            # Only partitions that receive rows can hold clashing keys; the semi-join on the
-            # partition columns lets dynamic partition pruning skip the others.
-            current = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
-        # Existing keys that clash with this batch: a semi-join whose small side (the batch's keys) can be
-        # broadcast, so the growing table is scanned but never shuffled; then drop those from the batch.
-        clashing = current.join(rows.select(*keys).distinct(), keys, "left_semi")
-        if earliest_by:
-            place = F.struct(*earliest_by)
-            first = clashing.groupBy(*keys).agg(F.min(place).alias("_first"))
-            new_rows = rows.join(first, keys, "left").filter(F.col("_first").isNull() | (place < F.col("_first"))).select(*rows.columns)
-        else:
-            new_rows = rows.join(clashing.select(*keys), keys, "left_anti")
-    else:
-        new_rows = rows
-    new_rows = new_rows.persist()
+    place = F.struct(*earliest_by) if earliest_by else None
+    unique = first_per_key(rows, keys, place).select(*rows.columns) if earliest_by else rows.dropDuplicates(keys)
+    rows = unique.persist()  # Read for its keys, for its partitions and to be written.
     try:
+        new_rows = rows
+        if exists(spark, path):
+            current = spark.read.parquet(path)
+            if partition_by:
+                # Only partitions that receive rows can hold clashing keys; the semi-join on the
+                # partition columns lets dynamic partition pruning skip the others.
+                current = current.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
+            # Existing keys that clash with this batch: a semi-join whose small side (the batch's keys) can be
+            # broadcast, so the growing table is scanned but never shuffled; then drop those from the batch.
+            clashing = current.join(rows.select(*keys), keys, "left_semi")
+            if earliest_by:
+                first = clashing.groupBy(*keys).agg(F.min(place).alias("_first"))
+                new_rows = rows.join(first, keys, "left").filter(F.col("_first").isNull() | (place < F.col("_first"))).select(*rows.columns)
+            else:
+                new_rows = rows.join(clashing.select(*keys), keys, "left_anti")
+        new_rows = new_rows.persist()
         n = new_rows.count()
         if n or not exists(spark, path):  # An empty first batch still makes the table.
             writer = arranged(new_rows, partition_by).write.mode("append")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
+        new_rows.unpersist()
         return n
     finally:
-        new_rows.unpersist()
+        rows.unpersist()
 
 
 def arranged(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
