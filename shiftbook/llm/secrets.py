@@ -4,21 +4,21 @@ Candidates are the whole values that are assigned to a credential's name, of any
 length and characters, and every other long run of key-like characters with a
 digit in it.  What tells
 a credential from a checksum, a number or a long name is its length, how its
-characters follow each other, how much of it common words cover, whether it is
-part of a path, and the words before it.  A random forest learns that from
-labelled findings.  Where a team has no labelled findings yet, ``rule_labels``
-starts it off: a value that is assigned to a credential's name is a secret, if it
-is not a reference, a type or a word of a sentence.  What is labelled as a secret
-counts as one however rare its kind is; the forest decides on all else.
+characters follow each other, how much of it common words and the words of
+placeholders cover, whether it is part of a path, and the words before it.  A random
+forest learns that from labelled findings and decides alone, so it also rejects
+sample keys and placeholders that stand where a credential would.  Where a team has
+no labelled findings yet, made-up lines of code and settings start it off.
 
 Defined cases: a null or empty text has no candidates; repeated rows have the
-same findings; without findings of both kinds there is nothing to learn, and the
-labels themselves decide.
+same findings; with labels of one kind only, that kind is the answer to all;
+other columns of the documents are kept as they are, whatever their names.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -46,6 +46,11 @@ BARE = re.compile(r"(?:[^\s\"'`<,;&]|[\"'`](?=\w)|<(?![/!A-Za-z])|[,;&](?![\w.\-
 EXPRESSION = re.compile(r"\$?\{|[A-Za-z_][\w.]{0,80}[(\[]")
 REFERENCE = re.compile(r"\$\w+$|[A-Za-z]+(?:[._][A-Za-z]+)+$")
 NOT_VALUES = {"none", "null", "nil", "true", "false", "undefined", "str", "string", "bytes", "int", "len", "lambda", "any", "optional", "required"}
+# What placeholders and sample keys are made of.
+PLACEHOLDER_WORDS = ("your", "example", "sample", "dummy", "test", "placeholder", "changeme", "change", "replace", "insert", "enter", "here",
+                     "token", "secret", "password", "apikey", "value", "fake", "todo", "redacted", "demo", "default", "hidden", "removed")
+# Names before random-looking values that are no credentials.
+HARMLESS_NAMES = ("id", "commit", "sha", "sha256", "checksum", "order", "build", "version", "file", "etag", "hash", "digest", "uuid", "path")
 # These names alone also stand before other things, so only key-like values count.
 WEAK_NAMES = {"key", "token", "auth", "bearer"}
 KEY_LIKE = re.compile(r"(?=\D*\d)(?:(?=.*[A-Za-z])\S{8,}|\S{16,})|[A-Za-z]{16,}")
@@ -139,11 +144,12 @@ def features(value: str, before: list[str], assigned: bool, quoted: bool, in_pat
     steps = Counter(zip(value, value[1:]))
     counts = Counter(value)
     letters = WORD.findall(value.lower())
-    covered = sum(len(part) for word in letters for part in longest_words(word, dictionary))
+    covered, sample = (sum(len(part) for word in letters for part in longest_words(word, known)) for known in (dictionary, set(PLACEHOLDER_WORDS)))
+    in_row = sum(ord(b) - ord(a) in (0, 1) for a, b in zip(value, value[1:]))
     return [
         float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / n, len(steps) / n,
         -sum(c / n * math.log2(c / n) for c in counts.values()), kinds.count("d") / n, kinds.count("u") / n,
-        covered / n, float(in_path), float(assigned), float(quoted), float(any(w in CREDENTIAL_NAMES for w in before)),
+        covered / n, sample / n, in_row / n, float(in_path), float(assigned), float(quoted), float(any(w in CREDENTIAL_NAMES for w in before)),
     ]
 
 
@@ -170,34 +176,78 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.withColumn("features", numbers("value", "before_words", "assigned", "quoted", "in_path"))
 
 
-def rule_labels(findings: DataFrame) -> DataFrame:
-    """``findings`` with ``label``: 1 for values assigned to a credential's name."""
-    named = F.arrays_overlap("before_words", F.array(*map(F.lit, CREDENTIAL_NAMES)))
-    return findings.withColumn("label", (named & F.col("assigned")).cast("int"))
-
-
-def judge(findings: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 5) -> DataFrame:
-    """``findings(features, label)`` with the forest's ``probability`` of a secret
-    and ``is_secret``, which also holds for all that is labelled as one.  Rows
-    without a label are judged, not learnt from.  The
-    forest is trained on at most ``max_rows`` labelled rows, half of each kind at most."""
-    sample = [findings.filter(F.col("label") == k).orderBy(F.xxhash64("text_key", "start")).limit(max_rows // 2) for k in (0, 1)]
+def example_texts(words: list[str], rows: int = 4000, seed: int = 3) -> Iterator[tuple[str, str, int]]:
+    """Made-up lines of code and settings: the text, the value in it, and whether that is a secret.
+
+    Secrets are random keys and people's passwords; everything else is what scanners take
+    for them: placeholders, sample keys, counters, references, and random ids under harmless names."""
+    rng = random.Random(seed)
+    text = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    word = lambda: rng.choice(words) if words and rng.random() < 0.5 else text("abcdefghilmnoprstu", 4, 9)
+    alphanumeric = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    run = "0123456789abcdefghijklmnopqrstuvwxyz"
+    keys = [lambda: text("0123456789abcdef", 24, 64), lambda: text(alphanumeric + "_-", 16, 80),
+            lambda: ".".join(text(alphanumeric, 20, 60) for _ in range(3))]
+    passwords = [lambda: word() + text("0123456789!$#", 1, 5), lambda: word() + word(), lambda: text(alphanumeric + "!$%@#,' ", 6, 14).strip(" ',"),
+                 lambda: text("abcdefghijklmnopqrstuvwxyz", 3, 18)]
+    placeholders = [
+        lambda: rng.choice("-_ ").join(rng.choices(PLACEHOLDER_WORDS, k=rng.randint(1, 4))),
+        lambda: "".join(rng.choices(PLACEHOLDER_WORDS, k=rng.randint(1, 3))) + text("0123456789", 0, 4),
+        lambda: text(alphanumeric, 4, 14).upper() + rng.choice(PLACEHOLDER_WORDS).upper(),
+        lambda: rng.choice("xX0*.1a-") * rng.randint(3, 40), lambda: (run[rng.randint(0, 9):] * 2)[:rng.randint(8, 40)],
+        lambda: f"<{rng.choice(PLACEHOLDER_WORDS)}-{word()}>"]
+    other = [*keys, lambda: text("0123456789", 16, 20), lambda: "/".join(text(alphanumeric, 5, 12) for _ in range(4))]
+    shapes = ['{} = "{}"', "{}={}", '"{}": "{}",', "{}: '{}'", "export {}={}", "?page=1&{}={}&x=2", '{{\\"{}\\": \\"{}\\"}}']
+    for _ in range(rows):
+        secret, named = rng.random() < 0.5, rng.random() < 0.7
+        name = rng.choice(CREDENTIAL_NAMES)
+        if secret:
+            value = rng.choice(keys if name in WEAK_NAMES else keys + passwords)()
+        elif named:
+            value = rng.choice(placeholders)()
+        else:
+            name, value = rng.choice(HARMLESS_NAMES), rng.choice(other)()
+        name = rng.choice([name, name.upper(), f"{word()}_{name}", f"{word()}{name.title()}"])
+        yield f"{word()} {rng.choice(shapes).format(name, value)} {word()}", value, int(secret)
+    for name in CREDENTIAL_NAMES:
+        for line in ("{0} = get_{0}(user)", "{0} = self.{0}", "{0}: str", "sorted(rows, {0}=len)", '{{"{0}": "colour"}}', "The {0}: always there", "{0} = ${0}"):
+            yield line.format(name), "", 0
+
+
+def example_findings(spark: SparkSession, dictionary: list[str]) -> DataFrame:
+    """Labelled findings to start with, for teams that have none of their own yet."""
+    rows = []
+    for i, (text, value, label) in enumerate(example_texts(dictionary)):
+        inside = range(text.find(value), text.find(value) + len(value))
+        rows += [(str(i), *found, label if found[0] in inside else 0) for found in candidates(text)]
+    return with_features(spark.createDataFrame(rows, f"{FINDING}, label int"), dictionary)
+
+
+def judge(findings: DataFrame, labelled: DataFrame, max_rows: int = 20_000, trees: int = 30, depth: int = 10) -> DataFrame:
+    """``findings(features)`` with the ``probability`` of a secret, and ``is_secret`` where that is over one half.
+
+    The forest alone decides.  It is trained on ``labelled(features, label)``, at most ``max_rows``
+    of them and half of each kind at most."""
+    sample = [labelled.filter(F.col("label") == k).orderBy(F.xxhash64("text_key", "start")).limit(max_rows // 2) for k in (0, 1)]
     sample = saved(sample[0].unionByName(sample[1]).select(array_to_vector("features").alias("vector"), F.col("label").cast("double").alias("label")))
-    if sample.select("label").distinct().count() < 2:
-        sure = F.coalesce(F.col("label"), F.lit(0)).cast("double")
+    known = [r["label"] for r in sample.select("label").distinct().collect()]
+    if len(known) < 2:
+        sure = F.lit(known[0] if known else 0.0)
         return findings.withColumn("probability", sure).withColumn("is_secret", sure > 0.5)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=7,
                                     rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction").fit(sample)
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))
     judged = judged.withColumn("probability", vector_to_array("_probability")[1])
-    judged = judged.withColumn("is_secret", (F.col("probability") > 0.5) | F.coalesce(F.col("label") == 1, F.lit(False)))
-    return judged.drop("vector", "_raw", "_probability", "_prediction")
+    return judged.withColumn("is_secret", F.col("probability") > 0.5).drop("vector", "_raw", "_probability", "_prediction")
 
 
-def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Judged findings of each distinct text of ``docs``."""
+def scan(docs: DataFrame, text_col: str = "text", labelled: DataFrame | None = None) -> DataFrame:
+    """Judged findings of each distinct text of ``docs``.  ``labelled`` are findings
+    (:func:`find`) with a ``label``; without them the forest learns from made-up examples."""
     found = find(docs, text_col)
-    return judge(rule_labels(with_features(found, common_words(found))))
+    dictionary = common_words(found)
+    known = example_findings(docs.sparkSession, dictionary) if labelled is None else with_features(labelled, dictionary)
+    return judge(with_features(found, dictionary), known)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,10 +264,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    spans = scan(docs).filter("is_secret").groupBy("text_key").agg(F.sort_array(F.collect_list(F.array("start", "length"))).alias("_spans"))
-    marked = docs.withColumn("text_key", F.sha2("text", 256)).join(spans, "text_key", "left")
-    clean = marked.withColumn("text", F.when(F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text")))
-    return clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    spans = scan(docs).filter("is_secret").groupBy("text_key").agg(F.sort_array(F.collect_list(F.array("start", "length"))).alias("spans"))
+    # The row travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.sha2("text", 256).alias("text_key")).join(spans, "text_key", "left")
+    clean = rows.select("row", F.when(F.col("spans").isNotNull(), masked("row.text", "spans")).alias("clean"))
+    changed = {"text": F.coalesce("clean", "row.text"), "n_chars": F.coalesce(F.length("clean"), "row.n_chars") if "n_chars" in docs.columns else None}
+    return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mask(text: str | None, spans) -> str | None:

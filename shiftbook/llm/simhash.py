@@ -198,8 +198,10 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: that of the smallest
     id, then of the smallest hashes of text and row.  Rows without an id come last."""
-    # Two hashes of the whole row tell rows apart where ids repeat or are missing.
-    row = F.struct(F.xxhash64(*docs.columns).alias("_row"), F.hash(*docs.columns).alias("_row2"))
+    # Two hashes of the whole row tell rows apart where ids repeat or are missing.  Hashes skip nulls, so
+    # they also take in where those stand.
+    fields = [*map(F.col, docs.columns), *(F.col(c).isNull() for c in docs.columns)]
+    row = F.struct(F.xxhash64(*fields).alias("_row"), F.hash(*fields).alias("_row2"))
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"), row.alias("row"))
     marked = with_fingerprint(docs.select("text", rank.alias("rank"))).drop("text")
     classes = saved(marked.groupBy("fingerprint").agg(F.min("rank").alias("rank")))

@@ -84,44 +84,44 @@ def write(records: DataFrame, folder: str) -> DataFrame:
 
 def members(file, start: int, end: int) -> Iterator[bytes]:
     """Decoded gzip members that hold a WARC record and begin in [start, end)."""
-    data, base = b"", start  # data holds the file from base on
+    data, base, at = b"", start, 0  # data holds the file from base on; all before at is done
 
     def more() -> bool:
-        nonlocal data
+        nonlocal data, base, at
         file.seek(base + len(data))
         got = file.read(CHUNK)
-        data += got
+        data, base, at = data[at:] + got, base + at, 0
         return bool(got)
 
-    while base < end:
-        at = data.find(MAGIC)
-        if at < 0:
-            base, data = base + max(0, len(data) - len(MAGIC) + 1), data[max(0, len(data) - len(MAGIC) + 1):]
-            if not more():
+    while True:
+        found = data.find(MAGIC, at)
+        if found < 0:
+            at = max(at, len(data) - len(MAGIC) + 1)
+            if base + at >= end or not more():
                 return
             continue
-        base, data = base + at, data[at:]
-        if base >= end:
+        at = found
+        if base + at >= end:
             return
         unpacker, parts, fed, valid = zlib.decompressobj(31), [], 0, None
         while not unpacker.eof:
-            if fed == len(data) and not more():
+            if at + fed == len(data) and not more():
                 break
+            piece = data[at + fed:at + fed + (CHUNK if valid else 512)]
             try:
-                parts.append(unpacker.decompress(data[fed:fed + (CHUNK if valid else 512)]))
+                parts.append(unpacker.decompress(piece))
             except zlib.error:
                 break
-            fed = min(len(data), fed + (CHUNK if valid else 512))
+            fed += len(piece)
             if valid is None and sum(map(len, parts)) >= 7:
                 valid = b"".join(parts)[:7] == b"WARC/1."
                 if not valid:
                     break
         if valid and unpacker.eof:
             yield b"".join(parts)
-            used = fed - len(unpacker.unused_data)
+            at += fed - len(unpacker.unused_data)
         else:
-            used = 1
-        base, data = base + used, data[used:]
+            at += 1
 
 
 def parse(record: bytes) -> tuple:
@@ -162,8 +162,8 @@ def read(files: DataFrame, range_bytes: int = 32 << 20, payloads: bool = True) -
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=names)
 
-    # Each range is a task's worth of work, so ranges are dealt out one by one.
-    return ranges.repartition("path", "start").mapInPandas(run, RECORD)
+    # Each range is a task's worth of work.  With a number given, Spark deals ranges out one by one and doesn't merge tasks.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(run, RECORD)
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = 0, id_col: str = "page_id", payload_col: str = "html") -> DataFrame:
