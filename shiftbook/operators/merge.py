@@ -1,7 +1,8 @@
 """Merging re-enriched orders and their children into existing tables.
 
-Parquet has no UPDATE, so a merge is a full outer join on the key with a
-rule per column, written to a new location.
+Parquet has no UPDATE, so a merge writes a new table.  The existing one is
+joined from its side alone, so that Spark can broadcast a small batch and
+scan the table without shuffling it.
 """
 
 from __future__ import annotations
@@ -21,24 +22,14 @@ def upsert_orders(existing: DataFrame, batch: DataFrame, key: str = "order_id")
     one is non-null; every other column keeps its first value.  Applying the
     same batch twice changes nothing.
     """
-    cols = existing.columns
-    e = existing.withColumn("_had", F.lit(True))
-    b = batch.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols if c != key]).withColumn("_got", F.lit(True))
-    j = e.join(b, key, "full_outer")
-    had = F.col("_had").isNotNull()
-    got = F.col("_got").isNotNull()
-    out = [F.col(key)]
-    for c in cols:
-        if c == key:
-            continue
-        new, old = F.col(f"_new_{c}"), F.col(c)
-        if c in MUTABLE:
-            out.append(F.when(got, new).otherwise(old).alias(c))
-        elif c == "cancellation_reason":
-            out.append(F.when(~had | (got & new.isNotNull()), new).otherwise(old).alias(c))
-        else:
-            out.append(F.when(had, old).otherwise(new).alias(c))
-    return j.select(*out)
+    new = lambda c: F.col(f"_new_{c}")
+    changes = batch.select(key, *[F.col(c).alias(f"_new_{c}") for c in (*MUTABLE, "cancellation_reason")], F.lit(True).alias("_got"))
+    kept = existing.join(changes, key, "left").select(*[
+        F.when(F.col("_got"), new(c)).otherwise(F.col(c)).alias(c) if c in MUTABLE
+        else F.coalesce(new(c), F.col(c)).alias(c) if c == "cancellation_reason" else F.col(c)
+        for c in existing.columns])
+    known = existing.select(key).join(batch.select(key), key, "left_semi")
+    return kept.unionByName(batch.join(known, key, "left_anti").select(*existing.columns))
 
 
 def replace_children(existing: DataFrame, refreshed: DataFrame, refreshed_orders: DataFrame,
