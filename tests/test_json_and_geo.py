@@ -1,6 +1,7 @@
 """Alias rules of vendor JSON, distance and zone rules, business days."""
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -51,22 +52,25 @@ def test_integer_reading(spark):
     assert _values(spark, '{"a": "-5"}', to_long) is None
 
 
-def test_distance_matches_reference_examples(spark):
-    rows = [(-23.42, -51.91, -23.42, -51.91), (-23.42, -51.91, -23.53, -51.91), (999.0, 999.0, -23.42, -51.91)]
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+def test_distances_on_great_circles(spark):
+    # A degree along the equator or a meridian is 6371 * pi / 180 km.
+    arcs = {(0.0, 0.0, 0.0, 1.0): 1, (10.0, 20.0, -10.0, 20.0): 20, (0.0, 30.0, 90.0, 0.0): 90, (45.0, 0.0, -45.0, 180.0): 180,
+            (0.0, 179.5, 0.0, -179.5): 1, (7.0, 8.0, 7.0, 8.0): 0}
+    invalid = [(90.5, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, -180.5)]
+    df = spark.createDataFrame([*arcs, *invalid], "a double, b double, c double, d double")
     out = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
-    assert out[0] == Decimal("0.00")
-    assert out[1] > 10
-    assert out[2] is None
-
-
-def test_zones_are_inclusive_and_default_thresholds(spark):
-    rows = [(Decimal("1.50"), None, None), (Decimal("3.00"), None, None), (Decimal("6.00"), None, None),
-            (Decimal("2.00"), Decimal("0"), Decimal("0")), (Decimal("5.00"), None, None), (None, None, None),
-            (Decimal("2.60"), Decimal("2.50"), Decimal("6.00"))]
-    df = spark.createDataFrame(rows, "km decimal(10,2), n decimal(4,2), m decimal(4,2)")
-    out = [r[0] for r in df.select(distance_zone(F.col("km"), F.col("n"), F.col("m"))).collect()]
-    assert out == ["near", "medium", "far", "near", "medium", None, "medium"]
+    assert [float(km) for km in out[:len(arcs)]] == [round(6371 * math.pi * degrees / 180, 2) for degrees in arcs.values()]
+    assert out[len(arcs):] == [None, None]
+
+
+def test_zone_limits_belong_to_the_nearer_zone(spark):
+    # Distance, the store's two limits (none or 0: 2 and 5 km), and the zone.
+    cases = [("0.00", None, None, "near"), ("2.00", None, "0", "near"), ("2.01", "0", None, "medium"), ("5.00", None, None, "medium"),
+             ("5.01", None, None, "far"), ("3.10", "3.10", "3.20", "near"), ("3.20", "3.10", "3.20", "medium"), ("3.21", "3.10", "3.20", "far"),
+             (None, "1", "2", None)]
+    df = spark.createDataFrame(cases, "km string, n string, m string, zone string").selectExpr(
+        "cast(km AS decimal(10,2)) km", "cast(n AS decimal(4,2)) n", "cast(m AS decimal(4,2)) m", "zone")
+    assert df.filter(~distance_zone(F.col("km"), F.col("n"), F.col("m")).eqNullSafe(F.col("zone"))).count() == 0
 
 
 def test_business_day_boundary_for_overnight_store(spark):
