@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.functions.time import business_day
-from shiftbook.operators.common import point_bucket
+from shiftbook.operators.common import point_bucket, reliable_checkpoint
 from shiftbook.operators.orders import normalized, with_distance
 
 
@@ -48,7 +48,8 @@ def document_for_events(events: DataFrame, docs: DataFrame, older: bool = True)
     shuffled once, to be joined to the events that chose them.
     """
     usable = docs.filter("usable")
-    times = usable.select("order_id", "fetched_at").distinct()
+    # Read several times below; saved, so that the documents are not parsed for each.
+    times = reliable_checkpoint(usable.select("order_id", "fetched_at").distinct())
     chosen = next_fetches(events, times)
     if older:
         latest = times.groupBy("order_id").agg(F.max("fetched_at").alias("_latest"))
