@@ -68,14 +68,13 @@ def assign_shifts(openings: DataFrame, merchants: DataFrame, close_requests: Dat
         F.col("default_start_time").alias("start_time"),
         F.col("default_end_time").alias("end_time"),
         F.col("default_delivery_capacity").alias("delivery_capacity"),
-    )
+    ).distinct()
     rolled = roll_over_shifts(openings).join(stores, "merchant_id")
-    requests = close_requests.select(F.col("merchant_id").alias("_rm"), F.col("requested_at").alias("_req"))
-    with_req = (
-        rolled.join(requests, (F.col("merchant_id") == F.col("_rm")) & (F.col("_req") >= F.col("opened_at")), "left")
-        .groupBy(*rolled.columns)
-        .agg(F.min("_req").alias("_request"))
-    )
+    # Openings and requests on one time axis of a store, latest first: each opening takes the request seen last.
+    requests = close_requests.select("merchant_id", F.col("requested_at").alias("_at"), F.lit(True).alias("_asked"))
+    axis = rolled.withColumns({"_at": F.col("opened_at"), "_asked": F.lit(False)}).unionByName(requests, allowMissingColumns=True)
+    backwards = Window.partitionBy("merchant_id").orderBy(F.desc("_at"), F.desc("_asked")).rowsBetween(Window.unboundedPreceding, 0)
+    with_req = axis.withColumn("_request", F.last(F.when(F.col("_asked"), F.col("_at")), True).over(backwards)).filter(~F.col("_asked"))
     scheduled = next_local_hour_after(F.col("opened_at"), (F.col("end_time") / 3600).cast("int"), settings)
     if not this_hour:
         scheduled = F.when(~((scheduled <= ts(as_of)) & (scheduled > ts(as_of) - F.expr("INTERVAL 1 HOUR"))), scheduled)

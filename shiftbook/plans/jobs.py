@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
-from shiftbook.operators import events, lifecycle, orders, reports, shifts, snapshots, waiting
+from shiftbook.operators import customers, events, forecast, lifecycle, orders, reports, shifts, snapshots, waiting
 from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.operators.shifts import SHIFT_KEYS
 from shiftbook.plans.pipeline import Delivery, shared_delivery
@@ -161,6 +161,37 @@ def cash_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     return reports.cash_audit(a.cash_summary(), a.d.lifecycle(as_of), a.cash_operations())
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders over all stores."""
+    return customers.customer_history(_d(spark, data_dir).lifecycle())
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items that customers order together."""
+    d = _d(spark, data_dir)
+    return reports.items_bought_together(d.lifecycle(), orders.explode_order_items(d.latest_docs))
+
+
+def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takings and fees by store, day and means of payment."""
+    d = _d(spark, data_dir)
+    return reports.payment_settlement(d.lifecycle(), orders.normalize_orders(d.latest_docs), orders.explode_order_payments(d.latest_docs))
+
+
+def delayed_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, share: float = 0.9) -> DataFrame:
+    """Open orders that wait for longer than is usual at their store."""
+    d = _d(spark, data_dir)
+    known = webhooks.valid_posts(d.posts.filter(F.col("received_at") <= shifts.ts(as_of)))
+    timeline = reliable_checkpoint(events.order_timeline(events.dedupe_events(known)))
+    return reports.delayed_orders(timeline, as_of, share)
+
+
+def order_forecast(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
+    """Orders per store and hour, a week ahead of ``cut``; by default the latest week, to test the forecast."""
+    past = _d(spark, data_dir).inputs.past_orders
+    return forecast.order_forecast(past, forecast.last_week(past) if cut is None else shifts.ts(cut))
+
+
 # --------------------------------------------------------------- shifts --
 
 def assign_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
