@@ -24,7 +24,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pandas as pd
 import sentencepiece
@@ -36,9 +36,9 @@ from shiftbook.llm.common import table
 
 SPACE = "▁"
 NEVER = float("inf")
-#: A worker remembers the ids of so many words, of so many letters at most; longer ones are searched as streams.
-MEMO_WORDS, MEMO_CHARS = 500_000, 64
-GROUP_WORDS = 1_000_000
+#: A worker remembers the ids of words of so many letters in all, and takes texts in groups of so many letters.
+MEMO_LETTERS = 8_000_000
+GROUP_LETTERS = 4_000_000
 RESULT = "ids array<int>, n_ids int, round_trip boolean"
 
 
@@ -59,8 +59,9 @@ class PieceCodec:
         inner = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         # No piece goes on past a word's end, so every path has a boundary before the next space.
         self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.apart = lru_cache(1 << 19)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.letters = 0
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours in the order of the model's scores, leftmost first."""
@@ -80,42 +81,31 @@ class PieceCodec:
         """Whether merging leaves the two pieces as they are (``left`` is empty at the beginning)."""
         return self.merged(left + right) == ([left, right] if left else [right])
 
-    def ending(self, window: str, last: list[str]) -> str:
-        """The last piece of the best path over the first ``len(last)`` characters of
-        ``window``; ``last[i]`` is that of its first ``i``."""
-        end = len(last)
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            piece = window[start:end]
-            if (piece in self.ids or start == end - 1) and self.apart(last[start], piece):
-                return piece
-        raise AssertionError("every position ends a path")
-
-    def search(self, chars: Iterable[str]) -> Iterator[int]:
-        """Ids of a stream of characters."""
-        window, last = "", [""]
-        for char in chars:
-            window += char
-            last.append(self.ending(window, last))
-            if len(window) >= 4 * self.longest and (done := self.meeting(last)):
-                yield from self.path(last[:done + 1])
-                window, last = window[done:], last[done:]
-        yield from self.path(last)
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Adds words to ``known``.  In sorted order, each goes on from the paths
-        over the letters that it shares with the one before."""
-        before, last = "", [""]
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(word, before):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1:]
-            while len(last) <= len(word):
-                last.append(self.ending(word, last))
-            self.known[word] = tuple(self.path(last))
+    def search(self, words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+        """Ids of each word.  Words in sorted order are the quickest: the search goes on
+        from the positions shared with the word before, if those are still open.
+
+        Ids are final once the paths of all positions that a piece can still begin at
+        run through one boundary; ``start`` is the last such boundary, and ``last[i]`` the
+        last piece of the best path over the characters up to ``start + i``."""
+        apart, known, longest = self.apart, self.ids, self.longest
+        before, start, final, last = "", 0, [], [""]
+        for word in words:
+            shared = next((i for i, (a, b) in enumerate(zip(word, before)) if a != b), min(len(word), len(before)))
+            if shared < start:
+                shared, start, final, last = 0, 0, [], [""]
+            del last[shared - start + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for begin in range(end - 1, max(start, end - longest) - 1, -1):  # One piece always fits.
+                    piece = word[begin:end]
+                    if (piece in known or begin == end - 1) and apart(last[begin - start], piece):
+                        break
+                last.append(piece)
+                if len(last) > 2 * longest and (done := self.meeting(last)):
+                    final += self.path(last[:done + 1])
+                    last, start = last[done:], start + done
             before = word
+            yield (*final, *self.path(last))
 
     def meeting(self, last: list[str]) -> int:
         """The boundary through which the paths of all open positions run."""
@@ -139,27 +129,26 @@ class PieceCodec:
         return found
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Ids of each text.  Texts are taken in groups, whose new words are learnt together."""
+        """Ids of each text.  Texts are taken in groups, whose new words are searched together."""
         group, size = [], 0
         for text in texts:
             group.append(self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [])
-            size += len(group[-1])
-            if size > GROUP_WORDS:
+            size += len(text or "")
+            if size > GROUP_LETTERS:
                 yield from self.encode_words(group)
                 group, size = [], 0
         yield from self.encode_words(group)
 
     def encode_words(self, group: list[list[str]]) -> Iterator[list[int]]:
-        words = {w for w in set().union(*group) if len(w) <= MEMO_CHARS}
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > MEMO_WORDS:
-            self.known = {w: self.known[w] for w in words - new}
-        self.learn(new)
+        words = set().union(*group)
+        new = sorted(words - self.known.keys())
+        self.letters += sum(map(len, new))
+        if self.letters > MEMO_LETTERS:
+            self.known = {w: self.known[w] for w in words.difference(new)}
+            self.letters = sum(map(len, words))
+        self.known.update(zip(new, self.search(new)))
         for text in group:
-            ids: list[int] = []
-            for word in text:
-                ids += self.known[word] if len(word) <= MEMO_CHARS else self.search(word)
-            yield ids
+            yield list(chain.from_iterable(map(self.known.__getitem__, text)))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]

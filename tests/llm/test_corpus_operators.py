@@ -56,8 +56,9 @@ def test_pieces_equal_the_library_and_decode(spark, docs, none):
     texts = [t or "" for t in TEXTS] + ["=" * 500, "\t\r\n\x00 😀", " " * 99 + "a", "aaab" * 300]
     codec = pieces.PieceCodec(model)
     assert list(codec.encode(texts)) == [library.encode(t) for t in texts]
-    streamed = pieces.SPACE + texts[-1]
-    assert list(codec.search(iter(streamed))) == library.encode(texts[-1])
+    # Long words that share beginnings, in an order in which the search must go back and start again.
+    words = ["aaab" * n + end for n in (300, 299, 5, 300) for end in ("", "ing", "é")]
+    assert [list(i) for i in codec.search(pieces.SPACE + w for w in words)] == [library.encode(w) for w in words]
     back = pieces.decode(pieces.encode(docs, model).withColumnRenamed("text", "before"), model)
     assert back.filter("round_trip and text = coalesce(before, '')").count() == docs.count()
     assert pieces.encode(none, model).count() == 0
