@@ -5,8 +5,9 @@ hashes.  Two fingerprints are linked when at most ``max_bits`` bits differ.
 The links are found by walking pairs of nodes of a binary trie together: a pair
 carries the number of bits in which its two prefixes differ and is dropped once
 that exceeds the budget.  Spark spreads the upper trie levels: fingerprints go
-to the subtrees that are close enough, and each task walks down from one.  A subtree with too many fingerprints is dealt into parts of bounded size
-that are compared with each other.
+to the subtrees that are close enough, and each task walks down from one.  A
+subtree with too many fingerprints is dealt into parts of bounded size, and each
+task compares two of them.
 
 Defined cases: a null or empty text has fingerprint 0, which links like any
 other; equal texts share one fingerprint and are joined through it; documents
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftbook.llm.common import saved, table
-from shiftbook.llm.components import connected
+from shiftbook.operators.components import connected
 
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
@@ -135,14 +136,15 @@ def lowest_linked(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
 
 
 def link_parts(max_bits: int):
-    """Walks one part of the trie with itself and with its visitors; returns links
+    """Walks one part of the trie with visiting parts, and once with itself; returns links
     that connect the same fingerprints as all close pairs do, at most one for each."""
 
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+    def walk(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         own, visitors = (np.sort(rows["fingerprint"][rows["visits"] == v].to_numpy("int64").view("uint64")) for v in (False, True))
         values = np.concatenate([own, visitors])
         across = ((i, j + len(own)) for i, j in near_pairs(own, visitors, max_bits, False))
-        low = lowest_linked(len(values), chain(near_pairs(own, own, max_bits, True), across))
+        inside = near_pairs(own, own, max_bits, True) if key[2] == 0 else ()
+        low = lowest_linked(len(values), chain(inside, across))
         moved = np.flatnonzero(low != np.arange(len(values)))
         values = values.view("int64")
         return pd.DataFrame({"a": values[moved], "b": values[low[moved]]})
@@ -150,27 +152,36 @@ def link_parts(max_bits: int):
     return walk
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = 2, part_rows: int = 1 << 16) -> DataFrame:
-    """Links ``(a, b)`` between distinct fingerprints that connect exactly those
-    that chains of at most ``max_bits`` differing bits connect.
+def dealt(fingerprints: DataFrame, max_bits: int, part_rows: int) -> DataFrame:
+    """Distinct fingerprints as ``(other, other_part, guest, visits, fingerprint)``;
+    the first three name the task that compares them.
 
-    The trie is cut into subtrees of about ``part_rows`` fingerprints.  Each
-    fingerprint stays at home and visits the parts before its own that are close."""
+    The trie is cut into subtrees of about ``part_rows`` fingerprints, crowded ones into
+    numbered parts.  Each fingerprint visits the parts before its own that are close.  A task
+    takes one part and the visitors from parts of one number, so both sides are bounded."""
     values = fingerprints.select("fingerprint").distinct()
     levels = min(16, (values.count() // part_rows).bit_length())
     close = [m for m in range(1 << levels) if m.bit_count() <= max_bits]
     node = F.shiftrightunsigned("fingerprint", 64 - levels).cast("int") if levels else F.lit(0)
-    # At most 2**16 rows: one for each subtree.
+    near = F.filter(F.array(*[F.col("node").bitwiseXOR(F.lit(m)) for m in close]), lambda other: other <= F.col("node"))
+    # At most 2**16 rows: one for each subtree, with its parts and the most parts of a subtree that visits it.
     parts = values.groupBy(node.alias("node")).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    guests = parts.select(F.explode(near).alias("other"), "parts").groupBy("other").agg(F.max("parts").alias("guests"))
+    hosts = parts.withColumnRenamed("node", "other").join(guests, "other")
     own = values.withColumn("node", node).join(F.broadcast(parts), "node")
     own = own.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")).drop("parts")
-    near = F.filter(F.array(*[F.col("node").bitwiseXOR(F.lit(m)) for m in close]), lambda other: other <= F.col("node"))
-    met = own.withColumn("other", F.explode(near)).join(F.broadcast(parts.withColumnRenamed("node", "other")), "other")
+    met = own.withColumn("other", F.explode(near)).join(F.broadcast(hosts), "other")
     last = F.when(F.col("other") == F.col("node"), F.col("part")).otherwise(F.col("parts") - 1)
-    dealt = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), last)))
+    met = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), last)))
     at_home = (F.col("other") == F.col("node")) & (F.col("other_part") == F.col("part"))
-    return dealt.select("other", "other_part", (~at_home).alias("visits"), "fingerprint").groupBy("other", "other_part").applyInPandas(
-        link_parts(max_bits), "a bigint, b bigint")
+    guest = F.explode(F.when(at_home, F.sequence(F.lit(0), F.col("guests") - 1)).otherwise(F.array("part")))
+    return met.select("other", "other_part", guest.alias("guest"), (~at_home).alias("visits"), "fingerprint")
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = 2, part_rows: int = 1 << 16) -> DataFrame:
+    """Links ``(a, b)`` between distinct fingerprints that connect exactly those
+    that chains of at most ``max_bits`` differing bits connect."""
+    return dealt(fingerprints, max_bits, part_rows).groupBy("other", "other_part", "guest").applyInPandas(link_parts(max_bits), "a bigint, b bigint")
 
 
 def rooted(classes: DataFrame, max_bits: int) -> DataFrame:

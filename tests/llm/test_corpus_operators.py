@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from shiftbook.llm import chat, fingerprints, licenses, packing, pieces, secrets, simhash, topk, toxicity, warc
-from shiftbook.llm.components import connected
+from shiftbook.operators.components import connected
 
 TEXTS = [None, "", " ", "one", "The quick brown fox.\nIt jumps! Over é 日本 dogs? yes", "a b c d e f g " * 40, "same text here", "same text here",
          "MIT License; licensed under the Apache License, Version 2.0", "x" * 3000, "word " * 5000]
@@ -122,10 +122,17 @@ def test_one_row_of_each_class_stays_where_ids_repeat(spark):
     assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, "a b c d"), (2, "q r s t u"), (None, "v w x y z")]
 
 
-@pytest.mark.parametrize("part_rows", [1 << 16, 40, 7])
-def test_trie_join_links_what_brute_force_links(spark, part_rows):
+def test_no_task_of_the_trie_join_grows_with_a_crowded_subtree(spark):
+    crowd = spark.range(6000).selectExpr("id * 5 AS fingerprint").union(spark.range(50).selectExpr("id << 58"))
+    tasks = simhash.dealt(crowd, 2, 100).groupBy("other", "other_part", "guest", "visits").count().toPandas()
+    assert tasks["other_part"].max() > 50 and tasks["count"].max() < 200
+
+
+@pytest.mark.parametrize("part_rows, prefix", [(1 << 16, 0), (40, 0), (7, 0), (7, 40)])
+def test_trie_join_links_what_brute_force_links(spark, part_rows, prefix):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    base[:50] >>= np.uint64(prefix)  # With a prefix, most stand in one subtree.
     near = [b ^ np.uint64(1 << int(i)) ^ np.uint64(1 << int(j)) for b in base[:20] for i, j in rng.integers(0, 64, (6, 2))]
     values = np.unique(np.concatenate([base, np.array(near, dtype=np.uint64)]))
     low = np.arange(len(values))
