@@ -30,3 +30,10 @@ def test_documents_are_chosen_as_text(spark):
     assert not [step for df in (latest, found) for step in aggregates(df) if re.search(r"\bd#", step)]
     assert [json.loads(r["body"])["total"] for r in latest.collect()] == [6]
     assert [json.loads(r["doc_body"])["total"] for r in found.collect()] == [5]
+
+
+def test_created_orders_are_the_first_creates(spark, sf0001):
+    enriched = Delivery(spark, sf0001).enriched()
+    created = lifecycle.created_orders(enriched)
+    assert not [step for step in aggregates(created) if "customer_name" in step]
+    assert sorted(created.collect()) == sorted(lifecycle.first_creates(enriched).select("order_id", "received_at").collect())
