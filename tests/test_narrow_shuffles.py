@@ -37,3 +37,10 @@ def test_created_orders_are_the_first_creates(spark, sf0001):
     created = lifecycle.created_orders(enriched)
     assert not [step for step in aggregates(created) if "customer_name" in step]
     assert sorted(created.collect()) == sorted(lifecycle.first_creates(enriched).select("order_id", "received_at").collect())
+
+
+def test_audit_knows_orders_without_folding_their_updates(spark, sf0001):
+    d = Delivery(spark, sf0001)
+    known = jobs.Audit(d, jobs.DEFAULT_AS_OF).known
+    assert ("lifecycle", None) not in d._memo
+    assert sorted(known.collect()) == sorted(d.lifecycle().select("order_id").collect())
