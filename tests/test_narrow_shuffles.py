@@ -44,3 +44,11 @@ def test_audit_knows_orders_without_folding_their_updates(spark, sf0001):
     known = jobs.Audit(d, jobs.DEFAULT_AS_OF).known
     assert ("lifecycle", None) not in d._memo
     assert sorted(known.collect()) == sorted(d.lifecycle().select("order_id").collect())
+
+
+def test_landed_events_are_routed_without_a_second_deduplication(spark, sf0001, monkeypatch):
+    d = Delivery(spark, sf0001)
+    monkeypatch.setattr(composite, "_d", lambda *_: d)
+    composite.build_orders_from_events(spark, sf0001)
+    assert "deduped" not in vars(d)
+    assert sorted(d.routed.collect(), key=str) == sorted(Delivery(spark, sf0001).routed.collect(), key=str)
