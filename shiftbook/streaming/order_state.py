@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import DEFAULT_SETTINGS, Settings
 from shiftbook.operators import events, lifecycle, orders
+from shiftbook.operators.common import reliable_checkpoint
 from shiftbook.operators.enrichment import enrich_orders
 from shiftbook.sinks.storage import make_folder, write_once
 from shiftbook.sources import documents, webhooks
@@ -58,9 +59,11 @@ def by_arrival(data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Callable
     def fold(log: DataFrame) -> DataFrame:
         t, touched = Inputs(log.sparkSession, data_dir), log.select("order_id").distinct()
         routed = events.routed(log)
-        docs = documents.parse_order_docs(t.order_docs.join(touched, "order_id", "left_semi"))
-        creates = lifecycle.first_creates(enrich_orders(routed.filter(F.col("action") == "create"), docs, t.merchants, settings))
-        state = lifecycle.fold_orders(creates, lifecycle.applied_updates(routed, creates), settings)
+        # Read for the times of fetches and for the documents; saved, so that they are parsed once.
+        docs = reliable_checkpoint(documents.usable_order_docs(t.order_docs.join(touched, "order_id", "left_semi")))
+        enriched = reliable_checkpoint(enrich_orders(routed.filter(F.col("action") == "create"), docs, t.merchants, settings))
+        updates = lifecycle.applied_updates(routed, lifecycle.created_orders(enriched))
+        state = lifecycle.fold_orders(lifecycle.first_creates(enriched), updates, settings)
         dashboards = documents.latest_usable_dashboard_docs(t.dashboard_docs.join(touched, "order_id", "left_semi"))
         return lifecycle.attach_couriers(state, orders.extract_couriers(dashboards), settings).select(*STATE_COLUMNS)
 
