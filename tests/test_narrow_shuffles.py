@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import re
 
-from shiftbook.operators import enrichment, lifecycle
+from shiftbook.operators import enrichment, events, lifecycle
 from shiftbook.plans import composite, jobs
 from shiftbook.plans.pipeline import Delivery
 from shiftbook.sources import documents
@@ -52,3 +52,29 @@ def test_landed_events_are_routed_without_a_second_deduplication(spark, sf0001,
     composite.build_orders_from_events(spark, sf0001)
     assert "deduped" not in vars(d)
     assert sorted(d.routed.collect(), key=str) == sorted(Delivery(spark, sf0001).routed.collect(), key=str)
+
+
+def test_events_are_routed_without_moving_bodies(spark, sf0001):
+    d = Delivery(spark, sf0001)
+    routed = d.routed
+    assert "deduped" not in vars(d)
+    assert sorted(routed.collect(), key=str) == sorted(events.route_events(d.deduped).collect(), key=str)
+
+
+def test_copies_of_one_instant_are_told_apart_by_body(spark):
+    # Posts made up for the test: the smaller body has the greater status, and a later copy the smallest.
+    def post(minute, status, **more):
+        body = more | {"event_id": "e", "event_type": "ORDER_STATUS_UPDATED", "order_id": 1, "merchant_id": "10", "order_status": status}
+        return T0 + dt.timedelta(minutes=minute), json.dumps(body)
+
+    posts = spark.createDataFrame([post(0, "ready", a=2), post(0, "released", a=1), post(5, "closed", a=0)], "received_at timestamp, body string")
+    assert [r["new_status"] for r in events.route_first_arrivals(posts).collect()] == ["released"]
+
+
+def test_orders_are_folded_and_given_couriers_in_one_step(spark, sf0001):
+    d = Delivery(spark, sf0001)
+    d.orders()
+    assert ("lifecycle", None) not in d._memo
+    plain = Delivery(spark, sf0001).lifecycle()
+    assert d.lifecycle().columns == plain.columns
+    assert sorted(d.lifecycle().collect(), key=str) == sorted(plain.collect(), key=str)
