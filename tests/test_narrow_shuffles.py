@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import re
 
-from shiftbook.operators import enrichment, events, lifecycle
+from shiftbook.operators import enrichment, events, lifecycle, shifts
 from shiftbook.plans import composite, jobs
 from shiftbook.plans.pipeline import Delivery
 from shiftbook.sources import documents
@@ -78,3 +78,24 @@ def test_orders_are_folded_and_given_couriers_in_one_step(spark, sf0001):
     plain = Delivery(spark, sf0001).lifecycle()
     assert d.lifecycle().columns == plain.columns
     assert sorted(d.lifecycle().collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_shifts_open_without_folding_updates(spark, sf0001):
+    d = Delivery(spark, sf0001)
+    opened = d.openings(jobs.DEFAULT_AS_OF)
+    assert ("lifecycle", jobs.DEFAULT_AS_OF) not in d._memo
+    from_state = shifts.shift_openings(d.lifecycle(jobs.DEFAULT_AS_OF), jobs.DEFAULT_AS_OF)
+    assert sorted(opened.collect(), key=str) == sorted(from_state.collect(), key=str)
+
+
+def test_versions_leave_out_updates_from_before_the_creation(spark):
+    created = [(1, "c", T0, "10", "pending", "delivery", T0.date(), T0)]
+    creates = spark.createDataFrame(created, "order_id long, event_id string, received_at timestamp, merchant_id string, status string, "
+                                             "order_type string, operation_day date, created_at timestamp")
+    told = [(1, "early", -1, "released"), (1, "a", 0, "confirmed"), (1, "b", 1, "delivered"), (2, "unknown", 1, "ready")]
+    updates = spark.createDataFrame([(o, e, T0 + dt.timedelta(minutes=m), T0, s) for o, e, m, s in told],
+                                    "order_id long, event_id string, received_at timestamp, event_at timestamp, new_status string")
+    versions = lifecycle.order_versions(creates, updates).orderBy("valid_from", "valid_to").collect()
+    assert [(v["status"], v["released_seen"], v["merchant_id"]) for v in versions if v["valid_to"]] == [
+        ("pending", False, "10"), ("confirmed", False, "10")]
+    assert [(v["status"], v["released_at"], v["created_at"]) for v in versions if not v["valid_to"]] == [("delivered", None, T0)]
