@@ -88,3 +88,12 @@ def test_next_closing_hour_is_strictly_after(spark):
     df = spark.createDataFrame(rows, "ts timestamp")
     out = [r[0] for r in df.select(next_local_hour_after(F.col("ts"), F.lit(2))).collect()]
     assert out == [dt.datetime(2025, 3, 4, 5, 0), dt.datetime(2025, 3, 5, 5, 0)]
+
+
+def test_bodies_between_braces_are_not_searched_for_white_space(spark):
+    bodies = {'{"a": 1}': True, ' \n{"a": 1}\t ': True, '{"a": 1} {"a": 2}': False, '[{"a": 1}]': False, '{"a": 1': False, "": False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("p", J.parse_object(F.col("body"), "a: int"))
+    checked = df.select("body", J.object_check(F.col("body"), F.col("p")).alias("ok"))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(body" in plan and "EndsWith(body" in plan
+    assert {r["body"]: bool(r["ok"]) for r in checked.collect()} == bodies
