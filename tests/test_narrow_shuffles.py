@@ -99,3 +99,8 @@ def test_versions_leave_out_updates_from_before_the_creation(spark):
     assert [(v["status"], v["released_seen"], v["merchant_id"]) for v in versions if v["valid_to"]] == [
         ("pending", False, "10"), ("confirmed", False, "10")]
     assert [(v["status"], v["released_at"], v["created_at"]) for v in versions if not v["valid_to"]] == [("delivered", None, T0)]
+
+
+def test_documents_are_checked_once(spark):
+    plan = documents.usable_order_docs(fetches(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(VariantType,true)") == 1
